@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from domus import schemas as S
 from domus.operators import batch as B
 from domus.operators import merge as M
-from domus.operators.clean import clean_batch
 from domus.plans.common import DISTINCT_LINES_SQL, history, landed_batch, listings, raw_listings
 
 NOW = S.DEFAULT_NOW
@@ -272,8 +271,14 @@ FROM ({DISTINCT_LINES_SQL}) b
 
 
 def merge_daily_batches(spark: SparkSession, base: str) -> DataFrame:
-    """Replay of the landing folders day by day, each merged into the previous day's result."""
-    from domus.operators.replay import daily_merge_outcome
+    """Replay of the landing folders day by day, each merged into the previous day's result.
 
-    return daily_merge_outcome(listings(spark, base), clean_batch(raw_listings(spark, base)))
+    Runs the daily job into a fresh run folder (both tables written after each
+    date), then reports per code its final prices and the history rows added.
+    """
+    from domus.operators.replay import replay_daily_batches, replay_outcome
+    from domus.session import new_run_dir
 
+    lst, hist, batch = listings(spark, base), history(spark, base), landed_batch(spark, base)
+    result = replay_daily_batches(spark, lst, hist, batch, new_run_dir(spark, "daily-merge"))
+    return replay_outcome(lst, result, hist, batch)

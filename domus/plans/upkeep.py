@@ -9,21 +9,7 @@ from domus import schemas as S
 from domus.functions import active
 from domus.operators import keys as K
 from domus.operators import maintain as MT
-from domus.operators import messages as MS
-from domus.plans.common import favorites, history, listings, table, users
-
-
-def valid_price_changes(spark: SparkSession, base: str) -> DataFrame:
-    """Per listing, the newest valid price event that carries a numeric price."""
-    events = MS.decode_price_events(table(spark, base, S.PRICE_EVENTS)).dropDuplicates(MS.MESSAGE_KEY)
-    priced = events.filter(F.col("valid") & F.col("precio_pounds").isNotNull())
-    return MS.latest_events(priced, "precio_pounds")
-
-
-def set_listing_prices(spark: SparkSession, base: str) -> DataFrame:
-    """Listing prices set by id from the price feed; unit price and history left as they are."""
-    _table, changed = MT.set_prices(listings(spark, base), valid_price_changes(spark, base))
-    return changed
+from domus.plans.common import favorites, history, listings, users
 
 
 def purge_retired_listings(spark: SparkSession, base: str) -> DataFrame:
