@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from domus.functions import uuid_from_key
-from domus.session import checkpoint_root
+from domus.session import new_run_dir
 
 # Bits of monotonically_increasing_id() that hold the row's position in its partition.
 _LOCAL_BITS = 33
@@ -24,6 +24,7 @@ def assign_ids(
     id_col: str = "row_id",
     start: int | Column = 1,
     num_partitions: int | None = None,
+    keep_range: bool = False,
 ) -> DataFrame:
     """Give rows consecutive ids ``start, start+1, …`` following ``order``.
 
@@ -32,26 +33,29 @@ def assign_ids(
 
     The plan avoids a single-partition window: rows are range-partitioned by the
     sort key (the sampled bounds split even a hot leading key, thanks to the unique
-    tie-breaker) and sorted within each range. Each row's position inside its range
-    comes from ``monotonically_increasing_id``; a per-range count, summed over the
-    few ranges, gives each range's offset. The ranged rows are checkpointed to the
-    shared checkpoint folder first: a recomputed shuffle may sample other bounds,
-    so positions and counts must both be read from one materialised copy.
+    tie-breaker) and sorted within each range. Each row's range and position in it
+    (``spark_partition_id`` and ``monotonically_increasing_id``) are computed once
+    and written with the rows as a Parquet table in a new folder under the shared
+    checkpoint root. Both the per-range counts and the positions are read from
+    that one copy: a recomputed range shuffle may sample other bounds, so nothing
+    downstream may depend on recomputing it. The write also cuts the lineage. The
+    per-range counts, summed over the few ranges, give each range's offset.
+
+    The range partitioner samples its input in a separate pass, so an expensive
+    input is best staged (written) by the caller first, see :func:`stage`.
     """
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = _order_cols(order)
-    ranged = (
+    staged = (
         df.repartitionByRange(n, *keys)
         .sortWithinPartitions(*keys)
-        .withColumn("_mid", F.monotonically_increasing_id())
-    )
-    checkpoint_root(spark)
-    ranged = (
-        ranged.checkpoint(eager=True)
-        .withColumn("_range", F.shiftrightunsigned("_mid", _LOCAL_BITS))
-        .withColumn("_local", F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)))
+        .withColumn("_range", F.spark_partition_id().cast("bigint"))
+        .withColumn("_local", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)))
     )
+    folder = new_run_dir(spark, "ranked")
+    staged.write.parquet(folder)
+    ranged = spark.read.schema(staged.schema).parquet(folder)
     counts = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
     # One row per range: the window runs over a table as small as the partition count.
     before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
@@ -62,10 +66,54 @@ def assign_ids(
     return (
         ranged.join(F.broadcast(offsets), "_range")
         .withColumn(id_col, (start_col + F.col("_offset") + F.col("_local")).cast("bigint"))
-        .drop("_mid", "_range", "_local", "_offset")
+        .drop("_local", "_offset", *([] if keep_range else ["_range"]))
+    )
+
+
+# Largest table of (range, group) starts that is broadcast back to the ranked rows.
+BROADCAST_STARTS = 1_000_000
+
+
+def rank_within_groups(
+    df: DataFrame,
+    group: str,
+    order: Sequence[str | Column],
+    id_col: str = "position",
+) -> DataFrame:
+    """1-based rank of each row within its group by ``order`` (a total order within the group).
+
+    All rows get one global, range-partitioned position by (group, order), so a
+    group holding a third of the rows is still spread over many tasks. A group's
+    first position is the minimum over the (range, group) minima, a table no
+    larger than the number of groups plus ranges; it is joined back on
+    (range, group), broadcast when its counted size is small and sort-merged
+    otherwise, and each rank is the row's position minus its group's first.
+    """
+    numbered = assign_ids(
+        stage(df), [F.col(group).asc(), *_order_cols(order)], id_col="_row", start=0, keep_range=True
+    )
+    per_range = numbered.groupBy("_range", group).agg(F.min("_row").alias("_pmin"))
+    firsts = per_range.groupBy(group).agg(F.min("_pmin").alias("_first"))
+    starts = per_range.join(firsts, group).select("_range", group, "_first")
+    small = starts.count() <= BROADCAST_STARTS
+    return (
+        numbered.join(F.broadcast(starts) if small else starts, ["_range", group])
+        .withColumn(id_col, (F.col("_row") - F.col("_first") + 1).cast("bigint"))
+        .drop("_row", "_first", "_range")
     )
 
 
+def stage(df: DataFrame, job: str = "staged") -> DataFrame:
+    """Write ``df`` once as a Parquet table under the shared checkpoint root and read it back.
+
+    Used before operators that read their input several times (sampling, then
+    shuffling), so an expensive input is computed once; it also cuts the lineage.
+    """
+    folder = new_run_dir(df.sparkSession, job)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def next_id(df: DataFrame, id_col: str) -> int:
     """One above the largest id of a table, retired rows included; 1 for an empty table.
 
