@@ -41,6 +41,8 @@ def run_price_events(spark: SparkSession, base: str, run_dir: str, max_files: in
     feed = ST.parquet_feed(spark, base, f"{S.PRICE_EVENTS}.parquet", max_files)
     out = f"{run_dir}/out"
     ST.apply_price_events(feed, out, f"{run_dir}/checkpoint").awaitTermination()
+    rejects_feed = ST.parquet_feed(spark, base, f"{S.PRICE_EVENTS}.parquet", max_files)
+    ST.price_event_rejects_stream(rejects_feed, out, f"{run_dir}/checkpoint-rejects").awaitTermination()
     applied = ST.applied_prices(spark, out)
     write_version(ST.with_applied_prices(listings(spark, base), applied), f"{out}/{S.LISTINGS}")
     return out

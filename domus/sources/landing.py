@@ -34,9 +34,8 @@ def read_landing_csv(
     """
     path = f"{root.rstrip('/')}/load_date={load_date}" if load_date else root
     files = (
-        spark.read.option("wholetext", True)
-        .option("recursiveFileLookup", True)
-        .text(path)
+        spark.read.option("recursiveFileLookup", True)
+        .text(path, wholetext=True)
         .select(F.col("_metadata.file_path").alias("file_name"), "value")
     )
     lines = files.select(

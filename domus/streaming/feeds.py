@@ -102,11 +102,18 @@ def ingest_listing_messages(
         .dropDuplicatesWithinWatermark(MS.MESSAGE_KEY)
         .drop("_seen")
     )
+    writer = deduped.writeStream.foreachBatch(listing_batch_writer(out_root, start_id))
+    writer = writer.option("checkpointLocation", checkpoint)
+    return writer.trigger(**(trigger or {"availableNow": True})).start()
+
+
+def listing_batch_writer(out_root: str, start_id: int = 1):
+    """The micro-batch step of :func:`ingest_listing_messages`; re-running a batch id replaces its output."""
     rows_root, rejects_root = f"{out_root}/rows", f"{out_root}/rejects"
 
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        decoded = MS.decode_listing_messages(batch)
+        decoded = MS.decode_listing_messages(batch.dropDuplicates(MS.MESSAGE_KEY))
         valid = MS.listing_rows_from_messages(decoded)
         before = _previous_batches(spark, rows_root, batch_id)
         top = None if before is None else before.agg(F.max("id_vivienda")).first()[0]
@@ -120,8 +127,7 @@ def ingest_listing_messages(
             "overwrite"
         ).parquet(_batch_dir(rejects_root, batch_id))
 
-    writer = deduped.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
-    return writer.trigger(**(trigger or {"availableNow": True})).start()
+    return run
 
 
 def ingested_rows(spark: SparkSession, out_root: str) -> DataFrame:
@@ -144,8 +150,8 @@ def apply_price_events(
     A streaming aggregation holds the running ``max_by`` per listing in Spark's
     state store, so an older event arriving later loses and a repeated event
     changes nothing. In update mode each micro-batch emits the listings it
-    changed; they are written to that batch's folder. Invalid events go to
-    ``out_root/rejects``.
+    changed; they are written to that batch's folder. Invalid events are set
+    aside by :func:`price_event_rejects_stream`.
     """
     decoded = MS.decode_price_events(feed)
     latest = (
@@ -156,14 +162,9 @@ def apply_price_events(
             F.max("id_precio").alias("id_precio"),
         )
     )
-    state_root = f"{out_root}/applied"
-
-    def run(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(_batch_dir(state_root, batch_id))
-
     query = (
         latest.writeStream.outputMode("update")
-        .foreachBatch(run)
+        .foreachBatch(applied_batch_writer(out_root))
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"availableNow": True}))
         .start()
@@ -171,6 +172,16 @@ def apply_price_events(
     return query
 
 
+def applied_batch_writer(out_root: str):
+    """The micro-batch step of :func:`apply_price_events`: the listings a batch changed, to its own folder."""
+    state_root = f"{out_root}/applied"
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(_batch_dir(state_root, batch_id))
+
+    return run
+
+
 def price_event_rejects_stream(feed: DataFrame, out_root: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Invalid price events, each once, to ``out_root/rejects`` (replay-safe per batch)."""
     decoded = MS.decode_price_events(feed).filter(~F.col("valid"))
