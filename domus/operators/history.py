@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from domus import schemas as S
-from domus.functions import same_value, unit_price_or_zero
+from domus.functions import same_value, unit_price, unit_price_or_zero
 from domus.operators.keys import assign_ids, next_id
 from domus.operators.messages import price_event_messages
 
@@ -151,3 +151,29 @@ def reconcile_prices(listings: DataFrame, history: DataFrame) -> Reconciled:
         events=price_event_messages(new_rows, listings),
         refreshed=refreshed,
     )
+
+
+def stale_unit_prices(listings: DataFrame) -> DataFrame:
+    """Listings whose unit price is not price over area, half-up to one decimal (nulls compare equal)."""
+    expected = unit_price("precio_pounds", "tamano")
+    return listings.select(
+        "id_vivienda", "precio_pounds", "tamano", "precio_metro_cuadrado", expected.alias("expected_unit_price")
+    ).filter(~same_value("precio_metro_cuadrado", "expected_unit_price"))
+
+
+def monthly_unit_price_index(history: DataFrame, listings: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Per neighbourhood and month: logged prices and the approximate median of price over the listing's area.
+
+    ``percentile_approx`` keeps a bounded sketch per group, so a dominant
+    neighbourhood never holds all its values in one task.
+    """
+    areas = listings.select("id_vivienda", "vecindario", "tamano")
+    logged = history.join(areas, "id_vivienda").select(
+        "vecindario",
+        F.date_trunc("month", "fecha_creacion").cast("timestamp_ntz").alias("month"),
+        unit_price("precio_pounds", "tamano").alias("_unit"),
+    )
+    return logged.groupBy("vecindario", "month").agg(
+        F.count(F.lit(1)).alias("n_prices"),
+        F.percentile_approx("_unit", 0.5, accuracy).alias("median_unit_price"),
+    )

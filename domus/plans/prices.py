@@ -156,3 +156,24 @@ SELECT (SELECT coalesce(max(id_precio), 0) FROM historico_precios) + row_number(
   NULL::VARCHAR AS code_vivienda
 FROM viviendas
 """
+
+
+def stale_unit_prices(spark: SparkSession, base: str) -> DataFrame:
+    """Listings whose stored unit price differs from price over area (the repair list after price edits)."""
+    return H.stale_unit_prices(listings(spark, base))
+
+
+STALE_UNIT_PRICES_SQL = """
+SELECT id_vivienda, precio_pounds, tamano, precio_metro_cuadrado,
+  CASE WHEN tamano IS NULL OR tamano = 0 OR precio_pounds IS NULL THEN NULL
+       ELSE round(CAST(CAST(precio_pounds / tamano AS VARCHAR) AS DECIMAL(38, 12)), 1)::DOUBLE END AS expected_unit_price
+FROM viviendas
+WHERE precio_metro_cuadrado IS DISTINCT FROM (
+  CASE WHEN tamano IS NULL OR tamano = 0 OR precio_pounds IS NULL THEN NULL
+       ELSE round(CAST(CAST(precio_pounds / tamano AS VARCHAR) AS DECIMAL(38, 12)), 1)::DOUBLE END)
+"""
+
+
+def monthly_unit_price_index(spark: SparkSession, base: str) -> DataFrame:
+    """Per neighbourhood and month of logging: logged prices and their approximate median unit price."""
+    return H.monthly_unit_price_index(history(spark, base), listings(spark, base))

@@ -20,6 +20,7 @@ SQL_CASES = [
     (prices.reconcile_prices, prices.RECONCILE_PRICES_SQL),
     (prices.publish_price_events, prices.PUBLISH_PRICE_EVENTS_SQL),
     (prices.backfill_history, prices.BACKFILL_HISTORY_SQL),
+    (prices.stale_unit_prices, prices.STALE_UNIT_PRICES_SQL),
     (profiles.null_counts, profiles.NULL_COUNTS_SQL),
     (profiles.distinct_values, profiles.DISTINCT_VALUES_SQL),
     (profiles.value_counts, profiles.VALUE_COUNTS_SQL),
@@ -128,3 +129,27 @@ def test_reconcile_twice_finds_nothing(spark):
     again = H.reconcile_prices(first.listings, first.history)
     assert first.refreshed.count() > 0
     assert again.refreshed.count() == 0
+
+
+def test_monthly_index_counts_and_medians(spark):
+    base = _base("odd")
+    got = {(r["vecindario"], r["month"]): r for r in prices.monthly_unit_price_index(spark, base).collect()}
+    con = duck(base)
+    rows = con.sql(
+        "SELECT v.vecindario, date_trunc('month', h.fecha_creacion) AS m, count(*) AS n, "
+        "list(CASE WHEN v.tamano IS NULL OR v.tamano = 0 OR h.precio_pounds IS NULL THEN NULL "
+        "ELSE h.precio_pounds / v.tamano END) AS u "
+        "FROM historico_precios h JOIN viviendas v USING (id_vivienda) GROUP BY ALL"
+    ).fetchall()
+    assert len(rows) == len(got)
+    for hood, month, n, units in rows:
+        g = got[(hood, month)]
+        assert g["n_prices"] == n
+        vals = sorted(round(u, 1) for u in units if u is not None)
+        if not vals:
+            assert g["median_unit_price"] is None
+            continue
+        m, target, tol = g["median_unit_price"], (len(vals) - 1) / 2, 0.01 * len(vals) + 1
+        lo = sum(1 for v in vals if v < m)
+        hi = sum(1 for v in vals if v <= m) - 1
+        assert lo - tol <= target <= hi + tol
