@@ -23,7 +23,7 @@ from domus.functions.listing import (
     price_from_unit,
     active,
 )
-from domus.functions.codes import uuid_from_key, same_value
+from domus.functions.codes import computed_once, uuid_from_key, same_value
 
 __all__ = [
     "integer_text",
@@ -42,4 +42,5 @@ __all__ = [
     "active",
     "uuid_from_key",
     "same_value",
+    "computed_once",
 ]

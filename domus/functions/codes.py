@@ -35,3 +35,14 @@ def same_value(a: str | Column, b: str | Column) -> Column:
     a = F.col(a) if isinstance(a, str) else a
     b = F.col(b) if isinstance(b, str) else b
     return a.eqNullSafe(b)
+
+
+def computed_once(df, **columns: Column):
+    """``df`` with the given columns added so that each is computed once per row.
+
+    The columns come out of a generator (``inline`` of a one-element array).
+    Spark substitutes projected expressions into filters it pushes down, so a
+    filter on several fields of a parsed JSON column would otherwise parse the
+    payload again for every field; generator outputs are never substituted.
+    """
+    return df.select("*", F.inline(F.array(F.struct(*[c.alias(n) for n, c in columns.items()]))))
