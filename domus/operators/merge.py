@@ -21,6 +21,7 @@ stored id, so a recomputation after a lost executor gives the same ids.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,7 +29,7 @@ from pyspark.sql import functions as F
 from domus import schemas as S
 from domus.functions import active, price_from_unit, same_value
 from domus.operators.clean import BATCH_ORDER
-from domus.operators.keys import assign_ids, next_id
+from domus.operators.keys import assign_ids, next_id, stage
 
 CODE = "code_vivienda"
 LINE_KEY = ["file_name", "line_no"]
@@ -43,21 +44,69 @@ class Classified:
     """One classification of a batch against the listings."""
 
     lines: DataFrame  # every distinct batch line: lineage, code, action, reason
-    inserts: DataFrame  # winning lines whose code has no active listing (cleaned columns)
-    updates: DataFrame  # (winning line, active listing) pairs whose unit price differs
+    pairs: DataFrame  # each winning line with each active listing of its code (or none)
+
+    @property
+    def inserts(self) -> DataFrame:
+        """Winning lines whose code has no active listing (cleaned columns)."""
+        return inserts_of(self.pairs)
+
+    @property
+    def updates(self) -> DataFrame:
+        """(winning line, active listing) pairs whose unit price differs."""
+        return updates_of(self.pairs)
 
 
-@dataclass
 class MergeResult:
-    listings: DataFrame  # the whole new listings table
-    history: DataFrame  # the whole new history table
-    new_history: DataFrame  # the appended history rows only
-    report: DataFrame  # one row per distinct batch line: file_name, line_no, code, action, reason
+    """The outputs of one merge, all derived from one classification.
+
+    The report needs only the classification; the new tables (which assign ids
+    and so run jobs) are built the first time they are asked for.
+    """
+
+    def __init__(self, classified: "Classified", listings: DataFrame, history: DataFrame, now: str | Column):
+        self.classified = classified
+        self._listings, self._history, self._now = listings, history, now
+
+    @property
+    def report(self) -> DataFrame:
+        """One row per distinct batch line: file_name, line_no, code, action, reason."""
+        return self.classified.lines
 
     @property
     def rejects(self) -> DataFrame:
         return self.report.filter(F.col("action") == "rejected")
 
+    @cached_property
+    def _pairs(self) -> DataFrame:
+        # Written once: both tables and their ids derive from this one copy.
+        return stage(self.classified.pairs, "merge-pairs")
+
+    @cached_property
+    def _inserted(self) -> DataFrame:
+        return with_new_ids(inserts_of(self._pairs), next_id(self._listings, "id_vivienda"))
+
+    @cached_property
+    def listings(self) -> DataFrame:
+        """The whole new listings table."""
+        updated = apply_updates(self._listings, updates_of(self._pairs), self._now)
+        return updated.unionByName(as_listing_rows(self._inserted, self._now))
+
+    @cached_property
+    def new_history(self) -> DataFrame:
+        """The appended history rows: one per insert and per price update."""
+        log_source = self._inserted.select(*BATCH_ORDER, "id_vivienda", "precio_pounds", CODE).unionByName(
+            updates_of(self._pairs).select(*BATCH_ORDER, "id_vivienda", "precio_pounds", CODE)
+        )
+        return history_rows(
+            log_source, [*BATCH_ORDER, "id_vivienda"], next_id(self._history, "id_precio"), _ts(self._now)
+        )
+
+    @property
+    def history(self) -> DataFrame:
+        """The whole new history table."""
+        return self._history.select(*S.HISTORY_COLUMNS).unionByName(self.new_history)
+
 
 def batch_winners(batch: DataFrame) -> DataFrame:
     """Key of the winning line of each non-null code: the last by (load_date, file_name, line_no)."""
@@ -116,8 +165,15 @@ def classify(batch: DataFrame, listings: DataFrame) -> Classified:
         .alias("action"),
         F.lit(None).cast("string").alias("reason"),
     )
-    inserts = pairs.filter(F.col("id_vivienda").isNull()).select(*BATCH_ORDER, *S.CLEAN_COLUMNS)
-    updates = pairs.filter("_changed").select(
+    return Classified(lines=won.unionByName(losers), pairs=pairs)
+
+
+def inserts_of(pairs: DataFrame) -> DataFrame:
+    return pairs.filter(F.col("id_vivienda").isNull()).select(*BATCH_ORDER, *S.CLEAN_COLUMNS)
+
+
+def updates_of(pairs: DataFrame) -> DataFrame:
+    return pairs.filter("_changed").select(
         *BATCH_ORDER,
         "id_vivienda",
         CODE,
@@ -126,7 +182,6 @@ def classify(batch: DataFrame, listings: DataFrame) -> Classified:
         "precio_metro_cuadrado",
         "stored_tamano",
     )
-    return Classified(lines=won.unionByName(losers), inserts=inserts, updates=updates)
 
 
 def apply_updates(listings: DataFrame, updates: DataFrame, now: str | Column) -> DataFrame:
@@ -195,21 +250,7 @@ def merge_listings(
     listings: DataFrame, history: DataFrame, batch: DataFrame, now: str | Column = S.DEFAULT_NOW
 ) -> MergeResult:
     """Merge a cleaned batch into the listings, logging one history row per insert and update."""
-    c = classify(batch, listings)
-    inserted = with_new_ids(c.inserts, next_id(listings, "id_vivienda"))
-    updated = apply_updates(listings, c.updates, now)
-    log_source = inserted.select(*BATCH_ORDER, "id_vivienda", "precio_pounds", CODE).unionByName(
-        c.updates.select(*BATCH_ORDER, "id_vivienda", "precio_pounds", CODE)
-    )
-    new_history = history_rows(
-        log_source, [*BATCH_ORDER, "id_vivienda"], next_id(history, "id_precio"), _ts(now)
-    )
-    return MergeResult(
-        listings=updated.unionByName(as_listing_rows(inserted, now)),
-        history=history.select(*S.HISTORY_COLUMNS).unionByName(new_history),
-        new_history=new_history,
-        report=c.lines,
-    )
+    return MergeResult(classify(batch, listings), listings, history, now)
 
 
 def reprice_listings(
