@@ -57,11 +57,11 @@ def write_version(df: DataFrame, root: str, version: str | None = None) -> str:
     version = version or uuid.uuid4().hex
     path = f"{root.rstrip('/')}/v={version}"
     df.write.mode("error").parquet(path)
-    _mark_published(df.sparkSession, path)
+    mark_published(df.sparkSession, path)
     return path
 
 
-def _mark_published(spark: SparkSession, path: str) -> None:
+def mark_published(spark: SparkSession, path: str) -> None:
     spark.createDataFrame([(path,)], "path string").coalesce(1).write.mode("overwrite").text(
         f"{path}/_PUBLISHED"
     )
