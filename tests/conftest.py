@@ -34,6 +34,7 @@ def spark():
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.enabled": "false",
             "spark.driver.memory": "4g",
+            "spark.sql.warehouse.dir": tempfile.mkdtemp(prefix="domus-test-warehouse-"),
         },
     )
     session.sparkContext.setLogLevel("ERROR")

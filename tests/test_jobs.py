@@ -47,3 +47,14 @@ def test_user_and_favorite_jobs_write_tables_and_rejects(spark):
     f = jobs.favorite_requests_job(spark, base, new_run_dir(spark, "test-favs"))
     assert spark.read.parquet(u["user_call_rejects"]).count() > 0
     assert spark.read.parquet(f[S.FAVORITES]).select("id_favorita").distinct().count() == spark.read.parquet(f[S.FAVORITES]).count()
+
+
+def test_create_tables_registers_declared_schemas(spark, tmp_path):
+    from domus.sources.catalog import create_tables
+
+    names = create_tables(spark, "domus_test", str(tmp_path / "tables"))
+    assert len(names) == 4
+    cols = [f.name for f in spark.table("domus_test.viviendas").schema.fields]
+    assert cols == S.LISTING_COLUMNS
+    # Creating again leaves the tables as they are.
+    assert create_tables(spark, "domus_test", str(tmp_path / "tables")) == names
