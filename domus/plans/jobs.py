@@ -24,6 +24,7 @@ from domus.operators import favorites as FV
 from domus.operators import history as H
 from domus.operators import maintain as MT
 from domus.operators import merge as M
+from domus.operators.messages import encode_text, encode_typed
 from domus.operators import users as U
 from domus.plans.accounts import retire_listings
 from domus.plans.common import api_calls, favorites, history, landed_batch, listings, users
@@ -138,3 +139,16 @@ def export_job(spark: SparkSession, base: str, out_root: str, style: str = "sql"
     write_lines(lines, folder)
     mark_published(spark, folder)
     return folder
+
+
+def publish_listings_job(spark: SparkSession, base: str, out_root: str, as_text: bool = False) -> str:
+    """Send each cleaned landed line to the listing feed's text sink as one JSON message per line.
+
+    With ``as_text`` every value is sent as text. Returns the published folder.
+    """
+    batch = landed_batch(spark, base)
+    encode = encode_text if as_text else encode_typed
+    folder = f"{out_root.rstrip('/')}/listing_messages/v={uuid.uuid4().hex}"
+    batch.select(encode(batch, S.CLEAN_COLUMNS).alias("value")).write.mode("error").text(folder)
+    mark_published(spark, folder)
+    return folder

@@ -58,3 +58,14 @@ def test_create_tables_registers_declared_schemas(spark, tmp_path):
     assert cols == S.LISTING_COLUMNS
     # Creating again leaves the tables as they are.
     assert create_tables(spark, "domus_test", str(tmp_path / "tables")) == names
+
+
+def test_publish_job_writes_one_message_per_line(spark):
+    import json
+
+    base = _base("sf0.001")
+    folder = jobs.publish_listings_job(spark, base, new_run_dir(spark, "test-publish"))
+    lines = [r[0] for r in spark.read.text(folder).collect()]
+    distinct = spark.read.parquet(f"{base}/raw_listings.parquet").select("file_name", "line_no").distinct().count()
+    assert len(lines) == distinct
+    assert all(set(json.loads(x)) == set(S.CLEAN_COLUMNS) for x in lines)
