@@ -122,11 +122,6 @@ def batch_winners(batch: DataFrame) -> DataFrame:
     )
 
 
-def winning_rows(batch: DataFrame) -> DataFrame:
-    """The winning line of each non-null code, with all its cleaned columns."""
-    return batch.join(batch_winners(batch), LINE_KEY, "left_semi")
-
-
 def classify(batch: DataFrame, listings: DataFrame) -> Classified:
     """Classify a cleaned batch (see :func:`domus.operators.clean.clean_batch`)."""
     lines = batch.join(batch_winners(batch), LINE_KEY, "left")

@@ -8,7 +8,6 @@ Nothing ever overwrites a folder that may still be read.
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,10 +38,6 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return df
 
 
-def read_tables(spark: SparkSession, base: str, *names: str) -> list[DataFrame]:
-    return [read_table(spark, base, n) for n in names]
-
-
 def empty_table(spark: SparkSession, name: str) -> DataFrame:
     """An empty table with the declared schema, for a first load."""
     return spark.createDataFrame([], SCHEMAS[name])
@@ -74,17 +69,8 @@ def is_published(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
-def local_path(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hadoop_path))
-
-
-def ensure_dir(path: str) -> None:
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(local_path(path), exist_ok=True)

@@ -69,3 +69,23 @@ def test_publish_job_writes_one_message_per_line(spark):
     distinct = spark.read.parquet(f"{base}/raw_listings.parquet").select("file_name", "line_no").distinct().count()
     assert len(lines) == distinct
     assert all(set(json.loads(x)) == set(S.CLEAN_COLUMNS) for x in lines)
+
+
+def test_rekey_reconcile_and_export_jobs(spark):
+    base = _base("odd")
+    rk = jobs.rekey_job(spark, base, new_run_dir(spark, "test-rekey"))
+    ids = sorted(r[0] for r in spark.read.parquet(rk[S.LISTINGS]).select("id_vivienda").collect())
+    assert ids == list(range(1, len(ids) + 1))
+    hist_ids = spark.read.parquet(rk[S.HISTORY]).join(spark.read.parquet(rk[S.LISTINGS]), "id_vivienda", "left_anti")
+    orphans_before = spark.read.parquet(f"{base}/{S.HISTORY}.parquet").join(
+        spark.read.parquet(f"{base}/{S.LISTINGS}.parquet"), "id_vivienda", "left_anti"
+    )
+    assert hist_ids.count() == orphans_before.count()
+    rc = jobs.reconcile_job(spark, base, new_run_dir(spark, "test-reconcile"))
+    assert spark.read.parquet(rc["price_event_messages"]).count() == spark.read.parquet(rc[S.HISTORY]).join(
+        spark.read.parquet(f"{base}/{S.LISTINGS}.parquet"), "id_vivienda", "left_semi"
+    ).count()
+    folder = jobs.export_job(spark, base, new_run_dir(spark, "test-export-job"), style="tuple")
+    assert spark.read.text(folder).count() == spark.read.parquet(f"{base}/raw_listings.parquet").select(
+        "file_name", "line_no"
+    ).distinct().count()
