@@ -82,6 +82,18 @@ def orphans(child: DataFrame, child_name: str, child_key: str, column: str, pare
     )
 
 
+def check_references(child: DataFrame, parent: DataFrame, key: str, parent_key: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """(valid, orphans): child rows whose ``key`` is null or found in the parent, and the others.
+
+    A retired parent counts as present.
+    """
+    keys = parent.select(F.col(parent_key or key).alias(key)).distinct()
+    null_key = child.filter(F.col(key).isNull())
+    present = child.filter(F.col(key).isNotNull()).join(keys, key, "left_semi")
+    orphans = child.filter(F.col(key).isNotNull()).join(keys, key, "left_anti")
+    return null_key.unionByName(present), orphans
+
+
 def set_prices(listings: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(new listings table, changed rows) setting the price by id; unit price and history untouched.
 

@@ -122,8 +122,12 @@ def batch_winners(batch: DataFrame) -> DataFrame:
     )
 
 
-def classify(batch: DataFrame, listings: DataFrame) -> Classified:
-    """Classify a cleaned batch (see :func:`domus.operators.clean.clean_batch`)."""
+def classify(batch: DataFrame, listings: DataFrame, active_only: bool = True) -> Classified:
+    """Classify a cleaned batch (see :func:`domus.operators.clean.clean_batch`).
+
+    Codes are matched against active listings; with ``active_only=False`` retired
+    listings are matched (and updated) too.
+    """
     lines = batch.join(batch_winners(batch), LINE_KEY, "left")
     winners = lines.filter(F.col("_winner").isNotNull()).drop("_winner")
     losers = lines.filter(F.col("_winner").isNull()).select(
@@ -132,7 +136,8 @@ def classify(batch: DataFrame, listings: DataFrame) -> Classified:
         F.lit("rejected").alias("action"),
         F.when(F.col(CODE).isNull(), F.lit("null_code")).otherwise(F.lit("superseded")).alias("reason"),
     )
-    stored = listings.filter(active() & F.col(CODE).isNotNull()).select(
+    candidates = listings.filter(active()) if active_only else listings
+    stored = candidates.filter(F.col(CODE).isNotNull()).select(
         F.col("id_vivienda"),
         F.col(CODE),
         F.col("precio_pounds").alias("old_precio_pounds"),
@@ -249,13 +254,14 @@ def merge_listings(
 
 
 def reprice_listings(
-    listings: DataFrame, batch: DataFrame, now: str | Column = S.DEFAULT_NOW
+    listings: DataFrame, batch: DataFrame, now: str | Column = S.DEFAULT_NOW, active_only: bool = True
 ) -> tuple[DataFrame, DataFrame]:
     """Update-only merge: (new listings table, updated listings with old and new price).
 
-    Codes that match no active listing are ignored; retired listings are left alone.
+    Codes that match no listing are ignored. By default only active listings are
+    matched and retired ones are left alone; ``active_only=False`` reprices them too.
     """
-    c = classify(batch, listings)
+    c = classify(batch, listings, active_only)
     return apply_updates(listings, c.updates, now), c.updates
 
 

@@ -20,13 +20,15 @@ from domus.operators.keys import assign_ids
 TOP_K_LIMIT = 10_000
 
 
-def row_slice(df: DataFrame, order: str, n: int, offset: int = 0) -> DataFrame:
-    """Rows at 1-based positions ``offset+1 … offset+n`` in ``order`` ascending, with ``position``.
+def row_slice(df: DataFrame, order: str, n: int, offset: int = 0, from_end: bool = False) -> DataFrame:
+    """Rows at 1-based positions ``offset+1 … offset+n`` in ``order``, with ``position``.
 
-    A top-k of ``offset + n`` rows; the positions are numbered over those rows only.
+    With ``from_end`` the positions count from the last row (the last rows first).
+    A top-k of ``offset + n`` rows; positions are numbered over those rows only.
     """
-    head = df.orderBy(F.col(order).asc()).limit(offset + n)
-    w = Window.orderBy(F.col(order).asc())
+    key = F.col(order).desc() if from_end else F.col(order).asc()
+    head = df.orderBy(key).limit(offset + n)
+    w = Window.orderBy(key)
     return head.withColumn("position", F.row_number().over(w).cast("bigint")).filter(
         F.col("position") > offset
     )

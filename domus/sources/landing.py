@@ -57,6 +57,11 @@ def read_landing_csv(
     )
 
 
+def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
+    """A header CSV with column types inferred by Spark (a quick look; jobs use the all-text scan)."""
+    return spark.read.csv(path, header=True, inferSchema=True)
+
+
 def landing_date(raw: DataFrame, load_date: str) -> DataFrame:
     """The landed lines of one load date, every field as stored, plus file and line."""
     return raw.filter(F.col("load_date") == load_date).select(

@@ -31,3 +31,18 @@ def test_rank_within_groups_matches_sorting(spark):
     for _, g in got.groupby("k"):
         g = g.sort_values("i", ascending=False)
         assert list(g.pos) == list(range(1, len(g) + 1))
+
+
+def test_row_slice_from_the_end_and_reference_check(spark):
+    from domus.operators.maintain import check_references
+    from domus.operators.sample import row_slice
+
+    df = spark.createDataFrame([(i,) for i in range(1, 21)], "id long")
+    tail = [r["id"] for r in row_slice(df, "id", 3, 1, from_end=True).orderBy("position").collect()]
+    assert tail == [19, 18, 17]
+    # Invented child rows for the test: one orphan, one null key, two valid.
+    child = spark.createDataFrame([(1, 5), (2, 99), (3, None), (4, 6)], "cid long, pid long")
+    parent = spark.createDataFrame([(5,), (6,)], "pid long")
+    valid, orphans = check_references(child, parent, "pid")
+    assert sorted(r["cid"] for r in valid.collect()) == [1, 3, 4]
+    assert [r["cid"] for r in orphans.collect()] == [2]
