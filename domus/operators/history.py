@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from domus import schemas as S
 from domus.functions import same_value, unit_price, unit_price_or_zero
+from domus.operators.joins import join_small
 from domus.operators.keys import assign_ids, next_id
 from domus.operators.messages import price_event_messages
 
@@ -136,7 +137,7 @@ def reconcile_prices(listings: DataFrame, history: DataFrame) -> Reconciled:
         "id_vivienda", "precio_pounds", unit_price_or_zero("precio_pounds", "tamano").alias("precio_metro_cuadrado")
     )
     upd = refreshed.select("id_vivienda", F.col("precio_metro_cuadrado").alias("_unit"), F.lit(True).alias("_hit"))
-    table = listings.join(upd, "id_vivienda", "left").select(
+    table = join_small(listings, upd, "id_vivienda", "left").select(
         *[
             F.when(F.col("_hit").isNotNull(), F.col("_unit")).otherwise(F.col(c)).alias(c)
             if c == "precio_metro_cuadrado"

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from domus import schemas as S
+from domus.operators.joins import join_small
 from domus.operators.keys import assign_ids
 
 
@@ -100,7 +101,7 @@ def set_prices(listings: DataFrame, changes: DataFrame) -> tuple[DataFrame, Data
     ``changes`` holds one ``id_vivienda`` and ``precio_pounds`` per listing.
     """
     upd = changes.select("id_vivienda", F.col("precio_pounds").alias("_new"), F.lit(True).alias("_hit"))
-    joined = listings.join(upd, "id_vivienda", "left")
+    joined = join_small(listings, upd, "id_vivienda", "left")
     hit = F.col("_hit").isNotNull()
     table = joined.select(
         *[F.when(hit, F.col("_new")).otherwise(F.col(c)).alias(c) if c == "precio_pounds" else F.col(c) for c in S.LISTING_COLUMNS]

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from domus import schemas as S
 from domus.functions import active, price_from_unit, same_value
 from domus.operators.clean import BATCH_ORDER
+from domus.operators.joins import join_small
 from domus.operators.keys import assign_ids, next_id, stage
 
 CODE = "code_vivienda"
@@ -187,8 +188,8 @@ def updates_of(pairs: DataFrame) -> DataFrame:
 def apply_updates(listings: DataFrame, updates: DataFrame, now: str | Column) -> DataFrame:
     """Set price, unit price and modification time of the updated listings; keep the rest.
 
-    A left join on the id; adaptive execution broadcasts the update set when its
-    measured size is small and sort-merges it otherwise.
+    A left join on the id; the update set is broadcast when its counted size is
+    small, so the listings table is rewritten without a shuffle.
     """
     upd = updates.select(
         "id_vivienda",
@@ -197,7 +198,7 @@ def apply_updates(listings: DataFrame, updates: DataFrame, now: str | Column) ->
         F.lit(True).alias("_upd"),
     )
     hit = F.col("_upd").isNotNull()
-    out = listings.join(upd, "id_vivienda", "left")
+    out = join_small(listings, upd, "id_vivienda", "left")
     return out.select(
         *[
             F.when(hit, F.col("_new_price")).otherwise(F.col(c)).alias(c)

@@ -24,6 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from domus import schemas as S
 from domus.operators import clean as C
 from domus.operators import messages as MS
+from domus.operators.joins import join_small
 from domus.operators.keys import assign_ids
 from domus.sources.tables import path_exists
 
@@ -211,7 +212,7 @@ def applied_prices(spark: SparkSession, out_root: str) -> DataFrame:
 def with_applied_prices(listings: DataFrame, applied: DataFrame) -> DataFrame:
     """The listings table with each listed unit price replaced by its applied one."""
     upd = applied.select("id_vivienda", F.col("precio_metro_cuadrado").alias("_unit"), F.lit(True).alias("_hit"))
-    return listings.join(upd, "id_vivienda", "left").select(
+    return join_small(listings, upd, "id_vivienda", "left").select(
         *[
             F.when(F.col("_hit").isNotNull(), F.col("_unit")).otherwise(F.col(c)).alias(c)
             if c == "precio_metro_cuadrado"
