@@ -1,6 +1,6 @@
 """Table schemas, column lists and fixed values of the listings data model.
 
-The stored tables keep their Spanish column names, which are the data contract
+The stored tables keep their Spanish column names, the interface
 shared with existing databases and files:
 
 * ``viviendas``: listings, current state, one row per ``id_vivienda``.
