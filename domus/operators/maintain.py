@@ -23,7 +23,9 @@ def purge(parent: DataFrame, key: str, doomed: Column, children: Mapping[str, Da
     row with a null key stays, as it refers to nothing.
     """
     gone = parent.filter(doomed).select(key).distinct()
-    out = {"__parent__": parent.filter(~F.coalesce(doomed, F.lit(False)))}
+    # Rows the predicate does not mark (false or null) stay; written without
+    # coalesce so that a simple predicate still reaches the Parquet scan.
+    out = {"__parent__": parent.filter(~doomed | doomed.isNull())}
     for name, child in children.items():
         out[name] = child.join(gone, key, "left_anti")
     return out
