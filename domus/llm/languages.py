@@ -92,7 +92,7 @@ def fit_languages(
     order: int = 4,
     min_count: int = 16,
     max_contexts: int = 12000,
-    max_grams: int = 1_000_000,
+    max_grams: int = 400_000,
 ) -> LanguageModel:
     """Count the context trees of every value of ``lang`` in ``labelled`` (text, lang).
 

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from domus.llm import decontamination, languages, quality, toxicity
+from domus.llm import decontamination, languages, near_duplicates, packing, quality, toxicity
 from domus.sources.tables import read_table
 
 
@@ -50,3 +52,18 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     labels = read_table(spark, folder, "labels").select("doc_id", "toxic")
     model = toxicity.fit_severity(documents.join(labels, "doc_id"))
     return toxicity.score_toxicity(documents, model, drop=["text"])
+
+
+def packed_documents(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """The place of every document, or piece of a long one, in training sequences of 2048 tokens.
+
+    ``tokenizer_dir`` holds ``byte_bpe_50k.json`` and defaults to the environment's TOKENIZER_DIR.
+    """
+    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    documents = read_table(spark, folder, "documents").select("doc_id", "text")
+    return packing.pack(packing.cut_into_pieces(documents, tokenizer))
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The near-duplicate class of every document, named after its smallest id."""
+    return near_duplicates.near_duplicate_classes(read_table(spark, folder, "documents"))
