@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from domus.llm import decontamination, languages, near_duplicates, packing, quality, toxicity
+from domus.llm import decontamination, languages, lines, near_duplicates, packing, quality, toxicity
 from domus.sources.tables import read_table
 
 
@@ -67,3 +67,13 @@ def packed_documents(spark: SparkSession, folder: str, tokenizer_dir: str | None
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate class of every document, named after its smallest id."""
     return near_duplicates.near_duplicate_classes(read_table(spark, folder, "documents"))
+
+
+def repeated_document_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document with repeated lines: how many, which ones, and how many similar wordings they have."""
+    found = lines.repeated_lines(read_table(spark, folder, "documents").select("doc_id", "text"))
+    return found.groupBy("doc_id").agg(
+        F.count(F.lit(1)).alias("n_repeated"),
+        F.sum("n_links").alias("n_links"),
+        F.array_sort(F.collect_set("at")).alias("repeated_lines"),
+    )
