@@ -7,6 +7,7 @@ others exchange their loosely filled sequences and are packed again.
 
 from __future__ import annotations
 
+import itertools
 import zlib
 
 import numpy as np
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from domus.llm.batches import without
-from domus.llm.tokens import TextTokenizer
+from domus.llm.tokens import shared_tokenizer
 from domus.operators.keys import stage
 
 SEQUENCE_LENGTH = 2048
@@ -45,11 +46,13 @@ def cut_into_pieces(
     end = np.uint32(end_id).tobytes()
 
     def run(batches):
-        encoder = TextTokenizer(shared.value)
+        encoder = shared_tokenizer(shared.value)
         for batch in batches:
             source, pieces = [], []
-            for row, text in enumerate(batch.column(batch.num_columns - 1).to_pylist()):
-                ids = encoder.ids(text) + end
+            texts = batch.column(batch.num_columns - 1).to_pylist()
+            encoded = itertools.chain.from_iterable(encoder.ids(texts[i : i + 500]) for i in range(0, len(texts), 500))
+            for row, ids in enumerate(encoded):
+                ids += end
                 n = len(ids) // 4
                 at, number = 0, 0
                 size = n % length or min(n, length)

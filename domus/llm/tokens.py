@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import re
 from array import array
+from functools import lru_cache
 
 from tokenizers import Tokenizer
 
@@ -12,42 +13,35 @@ from tokenizers import Tokenizer
 _INNER_SPACE = re.compile(r"\s (?:\s|\Z)")
 
 
-class _WordIds(dict):
-    """Ids of " word" by word, as little-endian unsigned 32-bit bytes, computed when first asked for."""
-
-    def __init__(self, encode, max_words: int):
-        self.encode, self.max_words = encode, max_words
-
-    def __missing__(self, word: str) -> bytes:
-        ids = self.encode(" " + word)
-        if len(word) <= 40:
-            if len(self) >= self.max_words:
-                self.clear()
-            self[word] = ids
-        return ids
-
-
 class TextTokenizer:
     """Ids of whole texts under a byte-level BPE tokenizer that splits words before their space.
 
     Such a tokenizer gives a word the same ids wherever it stands, so each distinct
-    word is encoded once and then looked up. Texts with runs of spaces are encoded as
-    they are. The result always equals ``Tokenizer.encode``.
+    word is encoded once, together with other new ones, and then looked up. Texts with
+    runs of spaces are encoded as they are. The result always equals ``Tokenizer.encode``.
     """
 
-    def __init__(self, definition: str, max_words: int = 300_000):
+    def __init__(self, definition: str, max_words: int = 800_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.words = _WordIds(self._encode, max_words)
-
-    def _encode(self, text: str) -> bytes:
-        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
-
-    def ids(self, text: str | None) -> bytes:
-        """The ids of ``text`` as little-endian unsigned 32-bit bytes; none for a null."""
-        if not text:
-            return b""
-        if _INNER_SPACE.search(text):
-            return self._encode(text)
-        first, *rest = text.split(" ")
-        return b"".join([self._encode(first) if first else b"", *map(self.words.__getitem__, rest)])
+        self.tokenizer, self.max_words = Tokenizer.from_str(definition), max_words
+        self.words: dict[str, bytes] = {}
+
+    def _encode(self, texts: list[str]) -> list[bytes]:
+        return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def ids(self, texts: list[str | None]) -> list[bytes]:
+        """The ids of each text as little-endian unsigned 32-bit bytes; none for a null."""
+        plain = [t.split(" ") if t and not _INNER_SPACE.search(t) else None for t in texts]
+        unseen = set().union(*[p[1:] for p in plain if p]).difference(self.words)
+        if len(self.words) + len(unseen) > self.max_words:
+            self.words.clear()
+            unseen = set().union(*[p[1:] for p in plain if p])
+        self.words.update(zip(unseen, self._encode([" " + w for w in unseen])))
+        starts = self._encode([p[0] if p else t or "" for p, t in zip(plain, texts)])
+        return [b"".join([first, *map(self.words.__getitem__, p[1:])]) if p else first for first, p in zip(starts, plain)]
+
+
+@lru_cache(maxsize=1)
+def shared_tokenizer(definition: str) -> TextTokenizer:
+    """One tokenizer for all tasks of a worker process, so that its words stay known."""
+    return TextTokenizer(definition)
