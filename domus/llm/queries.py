@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from domus.llm import decontamination, languages, lines, near_duplicates, packing, quality, toxicity
+from domus.llm import decontamination, hidden_markov, languages, lines, near_duplicates, packing, quality, toxicity
 from domus.sources.tables import read_table
 
 
@@ -77,3 +77,9 @@ def repeated_document_lines(spark: SparkSession, folder: str) -> DataFrame:
         F.sum("n_links").alias("n_links"),
         F.array_sort(F.collect_set("at")).alias("repeated_lines"),
     )
+
+
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document under a language model of six sevenths of them."""
+    documents = read_table(spark, folder, "documents").select("doc_id", held_out(7).alias("held_out"), "text")
+    return hidden_markov.score_texts(documents, ~F.col("held_out"))
