@@ -2,8 +2,8 @@
 
 Built from Spark expressions only. Lines within k edits of each other share, in the
 same place give or take k characters, at least one of k + 1 segments. The segments
-of all lines are an index that the lines' own substrings probe; an edit distance
-computed on bit masks confirms the hits.
+of all lines are an index that the lines' own substrings probe; a banded edit
+distance confirms the hits.
 """
 
 from __future__ import annotations
@@ -48,39 +48,6 @@ def _probe_keys(line: Column, length: Column, edits: int) -> Column:
     return F.array(*keys)
 
 
-def within_edits(a: Column, b: Column, edits: int) -> Column:
-    """Whether the texts ``a`` and ``b`` are at most ``edits`` insertions, deletions and replacements apart.
-
-    Only the diagonals up to ``edits`` off the main one are followed. For each number
-    of errors e, a mask has a bit for every diagonal on which the part of ``a`` read so
-    far can be matched with at most e errors; one step moves all diagonals at once.
-    """
-    bit = lambda d: 1 << (d + edits)
-    every = (1 << (2 * edits + 1)) - 1
-    names = [f"r{e}" for e in range(edits + 1)]
-
-    def step(state: Column, c: Column) -> Column:
-        equal = F.lit(0)
-        for d in range(-edits, edits + 1):
-            here = F.when(state["i"] + d >= 0, F.get(state["b"], state["i"] + d))
-            equal = equal.bitwiseOR(F.when(here == c, F.lit(bit(d))).otherwise(F.lit(0)))
-        masks: list[Column] = []
-        for e, name in enumerate(names):
-            mask = state[name].bitwiseAND(equal)
-            if e:
-                fewer = state[names[e - 1]]
-                mask = mask.bitwiseOR(fewer).bitwiseOR(F.shiftright(fewer, 1)).bitwiseOR(F.shiftleft(masks[-1], 1)).bitwiseAND(F.lit(every))
-            masks.append(mask)
-        return F.struct((state["i"] + 1).alias("i"), state["b"].alias("b"), *[m.alias(n) for m, n in zip(masks, names)])
-
-    first = [F.lit(sum(bit(d) for d in range(e + 1))).alias(n) for e, n in enumerate(names)]
-    start = F.struct(F.lit(0).alias("i"), F.split(b, "").alias("b"), *first)
-    last = F.aggregate(F.split(a, ""), start, step)[names[-1]]
-    off = F.length(b) - F.length(a)
-    reached = F.get(F.array(*[F.lit(bit(d)) for d in range(-edits, edits + 1)]), off + edits)
-    return F.when(F.abs(off) <= edits, last.bitwiseAND(reached) > 0).otherwise(F.lit(False))
-
-
 def _lines(documents: DataFrame, min_chars: int) -> DataFrame:
     """(doc_id, at, line, line_id) of all lines of at least ``min_chars`` characters."""
     each = documents.select("doc_id", F.posexplode(F.split("text", "\n")).alias("at", "line"))
@@ -111,7 +78,7 @@ def similar_lines(documents: DataFrame, max_edits: int = MAX_EDITS, min_chars: i
     both = pairs.join(texts.select(F.col("line_id").alias("a"), F.col("line").alias("one")), "a").join(
         texts.select(F.col("line_id").alias("b"), F.col("line").alias("two")), "b"
     )
-    return both.filter(within_edits(F.col("one"), F.col("two"), max_edits)).select("a", "b")
+    return both.filter(F.levenshtein("one", "two", max_edits) >= 0).select("a", "b")
 
 
 def repeated_lines(documents: DataFrame, max_edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
