@@ -109,13 +109,13 @@ def fit_languages(
         return LanguageModel([], order, np.zeros(256, np.int64), np.zeros((2, 1), np.int64), np.zeros((2, 0), np.float32))
     share = {lang: min(1.0, documents_per_language / n) for lang, n in sizes.items()}
     sample = rows.sampleBy("lang", share, seed=11)
-    grams = _count_grams(sample, order).orderBy(F.desc("n"), "lang", "gram").limit(max_grams).toPandas()
+    grams = _count_grams(sample, order).orderBy(F.desc("n"), "lang", "gram").limit(max_grams).toArrow()
     return _build(languages, grams, order, min_count, max_contexts)
 
 
 def _build(languages, grams, order, min_count, max_contexts) -> LanguageModel:
-    lang = np.searchsorted(np.array(languages, object), grams["lang"].to_numpy(object))
-    gram, n = grams["gram"].to_numpy(np.int64), grams["n"].to_numpy(np.float64)
+    lang = np.searchsorted(np.array(languages, object), grams["lang"].to_numpy())
+    gram, n = grams["gram"].to_numpy(), grams["n"].to_numpy().astype(np.float64)
     last = (gram & 255).astype(np.int64)
     symbols = np.zeros(256, np.int64)  # symbol 0: bytes never seen
     seen = np.unique(last)
@@ -129,7 +129,9 @@ def _build(languages, grams, order, min_count, max_contexts) -> LanguageModel:
         context = gram >> 8 & (1 << 8 * k) - 1
         keys, inverse = np.unique(context, return_inverse=True)
         weight = np.bincount(inverse, n)
-        found += [(-w, k, int(key)) for key, w in zip(keys, weight) if w >= min_count]
+        often = np.flatnonzero(weight >= min_count)
+        often = often[np.argsort(-weight[often], kind="stable")][:max_contexts]
+        found += zip((-weight[often]).tolist(), [k] * len(often), keys[often].tolist())
     # a longer context is never more frequent than the shorter one that it ends with
     # contexts are numbered by length, so a longer one always has the higher number
     for _, k, key in sorted(sorted(found)[: max(0, max_contexts)], key=lambda x: x[1]):
