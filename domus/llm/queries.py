@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from domus.llm import decontamination, hidden_markov, languages, lines, near_duplicates, packing, quality, toxicity
+from domus.llm import decontamination, hidden_markov, languages, lines, near_duplicates, packing, passages, quality, toxicity
 from domus.sources.tables import read_table
 
 
@@ -83,3 +83,10 @@ def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     """Log probability of every document under a language model of six sevenths of them."""
     documents = read_table(spark, folder, "documents").select("doc_id", held_out(7).alias("held_out"), "text")
     return hidden_markov.score_texts(documents, ~F.col("held_out"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document lies in passages of 400 bytes that also stand elsewhere."""
+    documents = read_table(spark, folder, "documents").select("doc_id", "text")
+    found = passages.remove_repeated_passages(documents, drop=["text"])
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
