@@ -1,9 +1,10 @@
 """Removing every byte that lies in a long passage found elsewhere in the corpus.
 
 Passages are compared by 64-bit hashes of ever longer strings. Each window of the
-threshold's length is represented by its least short gram, which two equal windows
-share; windows with a gram that nobody else has are unique and leave at once. Runs of
-windows around one gram are then compared as a whole, and only the rest window by window.
+threshold's length is represented by a shorter string inside it, its core, which follows
+from the window's own bytes, so that equal windows have equal cores. Windows with a core
+that nobody else has are unique and leave at once. Runs of windows with one core are then
+compared as a whole, and only the rest window by window.
 """
 
 from __future__ import annotations
@@ -54,9 +55,11 @@ def _parts(text: bytes, length: int):
 
 
 def _runs(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """(first, last, gram, whole): runs of windows with the same least gram.
+    """(first, last, core, whole): runs of windows with the same core.
 
-    ``gram`` is the gram's hash and ``whole`` that of all bytes of the run's windows.
+    A window's core begins a whole number of steps before its least gram, at or after
+    the window's start, and is a step shorter than the window. ``core`` and ``whole`` are
+    the hashes of the core and of all bytes of the run's windows.
     """
     hashes = _Hashes(data)
     starts = np.arange(len(data) - _GRAM + 1)
@@ -72,9 +75,12 @@ def _runs(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.nda
     before = np.minimum.accumulate(rows, axis=1).ravel()
     n = len(data) - length + 1
     least = (np.minimum(after[:n], before[width - 1 : width - 1 + n]) & np.uint64((1 << 20) - 1)).astype(np.int64)
-    first = np.flatnonzero(np.diff(least, prepend=-1))
+    step = length // 3
+    cores = least - (least - np.arange(n)) // step * step
+    first = np.flatnonzero(np.diff(cores, prepend=-1))
     last = np.append(first[1:], n) - 1
-    return first, last, grams[least[first]], hashes.of(first, last + length)
+    core = cores[first]
+    return first, last, hashes.of(core, core + length - step), hashes.of(first, last + length)
 
 
 def _rows(df: DataFrame, schema: str, per_text) -> DataFrame:
@@ -99,21 +105,19 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
 
     def runs_of(text):
         for at, data in _parts(text, length):
-            first, last, gram, whole = _runs(data, length)
-            yield first + at, last + at, gram, whole
-
-    runs = stage(_rows(texts, "key bigint, first bigint, last bigint, gram bigint, whole bigint", runs_of), "runs")
-    shared = runs.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("gram")
-    wholes = runs.groupBy("gram", "whole").agg(F.count(F.lit(1)).alias("n"), F.min("key").alias("owner"))
-    # a gram whose runs aren't all copies of each other needs a closer look
-    mixed = wholes.filter("n = 1").select("gram").distinct().join(shared, "gram", "left_semi")
-    copied = wholes.filter("n > 1").select("whole", "owner")
-    settled = runs.join(copied, "whole")
-    certain = settled.select("key", F.col("first").alias("start"), (F.col("last") + length).alias("end"))
-    single = runs.join(wholes.filter("n = 1").select("gram", "whole"), ["gram", "whole"], "left_semi")
+            first, last, core, whole = _runs(data, length)
+            yield first + at, last + at, core, whole
+
+    runs = stage(_rows(texts, "key bigint, first bigint, last bigint, core bigint, whole bigint", runs_of), "runs")
+    wholes = stage(runs.groupBy("core", "whole").agg(F.count(F.lit(1)).alias("n"), F.min("key").alias("owner")), "wholes")
+    # a core whose runs aren't all copies of each other needs a closer look
+    shared = wholes.groupBy("core").agg(F.sum("n").alias("all"), F.min("n").alias("least")).filter("all > 1")
+    shared = wholes.join(shared.select("core", (F.col("least") == 1).alias("mixed")), "core").select("whole", "n", "owner", "mixed")
+    runs = stage(runs.select("key", "first", "last", "whole").join(shared, "whole"), "shared-runs")
+    certain = runs.filter("n > 1").select("key", F.col("first").alias("start"), (F.col("last") + length).alias("end"))
     # one of each set of copies stands for all
-    look = single.select("key", "first", "last", "gram").union(settled.filter("key = owner").select("key", "first", "last", "gram"))
-    look = look.join(mixed, "gram", "left_semi").groupBy("key").agg(F.collect_list("first").alias("firsts"), F.collect_list("last").alias("lasts"))
+    look = runs.filter("mixed and (n = 1 or key = owner)")
+    look = look.groupBy("key").agg(F.collect_list("first").alias("firsts"), F.collect_list("last").alias("lasts"))
     look = stage(look, "runs-to-compare")
 
     def windows_of(text, firsts, lasts):
