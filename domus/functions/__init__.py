@@ -15,6 +15,7 @@ from domus.functions.text import (
     timestamp_text,
     parse_timestamp_text,
     decimal_text,
+    json_fields,
 )
 from domus.functions.listing import (
     unit_price,
@@ -35,6 +36,7 @@ __all__ = [
     "timestamp_text",
     "parse_timestamp_text",
     "decimal_text",
+    "json_fields",
     "unit_price",
     "unit_price_or_zero",
     "construction_year",

@@ -33,8 +33,8 @@ def unit_price_or_zero(
 
 
 def construction_year(age: str | Column, year: int = REFERENCE_YEAR) -> Column:
-    """Year built: the reference year minus the building's age in years."""
-    return F.lit(year) - _col(age)
+    """Year built: the reference year minus the building's age in years; null beyond the integer range."""
+    return F.try_subtract(F.lit(year), _col(age))
 
 
 def price_from_unit(unit: str | Column, area: str | Column) -> Column:

@@ -83,3 +83,13 @@ def decimal_text(c: str | Column) -> Column:
         .when(integral & (F.abs(c) < F.lit(1e18)), F.concat(c.cast("decimal(38,0)").cast("string"), F.lit(".0")))
         .otherwise(plain)
     )
+
+
+def json_fields(text: str | Column) -> Column:
+    """The top-level keys of a text that is one JSON object from start to end, else null.
+
+    Read as the first of two array elements, an object with anything after it is an error.
+    """
+    c = F.col(text) if isinstance(text, str) else text
+    alone = F.json_array_length(F.concat(F.lit("["), c, F.lit(",0]"))) == 2
+    return F.when(alone, F.json_object_keys(c))

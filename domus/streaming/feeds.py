@@ -38,8 +38,8 @@ MESSAGE_SCHEMA = T.StructType(
     ]
 )
 
-# How long a redelivered message is still recognised as a copy, by broker time.
-DEFAULT_DEDUP_DELAY = "7 days"
+# What a micro-batch needs to know of the messages stored or rejected before it.
+SEEN_SCHEMA = "msg_partition int, msg_offset bigint, id_vivienda bigint, batch bigint"
 
 
 def parquet_feed(spark: SparkSession, folder: str, file_glob: str = "*.parquet", max_files: int | None = None) -> DataFrame:
@@ -72,10 +72,20 @@ def _batch_dir(root: str, batch_id: int) -> str:
 
 
 def _previous_batches(spark: SparkSession, root: str, batch_id: int) -> DataFrame | None:
+    """Keys and ids written by earlier batches; the declared schema also reads a folder whose first write broke off."""
     if not path_exists(spark, root):
         return None
-    df = spark.read.parquet(root)
-    return df.filter(F.col("batch") < batch_id)
+    return spark.read.schema(SEEN_SCHEMA).parquet(root).filter(F.col("batch") < batch_id)
+
+
+def _without_seen(batch: DataFrame, before: list[DataFrame | None]) -> DataFrame:
+    """Each message once, without those of earlier batches; only keys in the batch's offset range are read."""
+    batch = batch.dropDuplicates(MS.MESSAGE_KEY)
+    low, high = batch.agg(F.min("msg_offset"), F.max("msg_offset")).first()
+    for seen in before:
+        if seen is not None and low is not None:
+            batch = batch.join(seen.filter(F.col("msg_offset").between(low, high)).select(*MS.MESSAGE_KEY), MS.MESSAGE_KEY, "left_anti")
+    return batch
 
 
 # --------------------------------------------------------------------------- listing feed
@@ -86,24 +96,16 @@ def ingest_listing_messages(
     out_root: str,
     checkpoint: str,
     start_id: int = 1,
-    dedup_delay: str = DEFAULT_DEDUP_DELAY,
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Coerce listing messages and append each valid one, once, as a listing row.
 
-    Copies (same partition and offset) are dropped by streaming deduplication
-    within ``dedup_delay`` of broker time. Valid rows go to ``out_root/rows`` with
+    Copies (same partition and offset) are recognised however late they come, by the
+    keys already stored or rejected. Valid rows go to ``out_root/rows`` with
     new ids from ``start_id`` on (ids continue across batches), invalid ones to
     ``out_root/rejects`` with their reason. Rows carry no code and write no history.
     """
-    # Watermarks need a session-zone timestamp; broker time arrives as TIMESTAMP_NTZ.
-    deduped = (
-        feed.withColumn("_seen", F.col("msg_timestamp").cast("timestamp"))
-        .withWatermark("_seen", dedup_delay)
-        .dropDuplicatesWithinWatermark(MS.MESSAGE_KEY)
-        .drop("_seen")
-    )
-    writer = deduped.writeStream.foreachBatch(listing_batch_writer(out_root, start_id))
+    writer = feed.writeStream.foreachBatch(listing_batch_writer(out_root, start_id))
     writer = writer.option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
@@ -114,9 +116,9 @@ def listing_batch_writer(out_root: str, start_id: int = 1):
 
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        decoded = MS.decode_listing_messages(batch.dropDuplicates(MS.MESSAGE_KEY))
-        valid = MS.listing_rows_from_messages(decoded)
         before = _previous_batches(spark, rows_root, batch_id)
+        decoded = MS.decode_listing_messages(_without_seen(batch, [before, _previous_batches(spark, rejects_root, batch_id)]))
+        valid = MS.listing_rows_from_messages(decoded)
         top = None if before is None else before.agg(F.max("id_vivienda")).first()[0]
         first = start_id if top is None else int(top) + 1
         with_ids = assign_ids(valid, MS.MESSAGE_KEY, id_col="id_vivienda", start=first)
