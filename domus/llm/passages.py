@@ -146,17 +146,17 @@ def remove_repeated_passages(documents: DataFrame, length: int = LENGTH, drop: l
     """
     rows = documents.withColumn("_key", F.xxhash64(*[F.col(f"`{c}`") for c in documents.columns if c in ("doc_id", "text")]))
     spans = repeated_spans(rows.select(F.col("_key").alias("key"), F.coalesce("text", F.lit("")).alias("text")), length)
-    spans = spans.groupBy(F.col("key").alias("_key")).agg(F.collect_set(F.struct("start", "end")).alias("_spans"))
+    spans = spans.groupBy(F.col("key").alias("_key")).agg(F.collect_list("start").alias("_starts"), F.collect_list("end").alias("_ends"))
 
     def start():
         def cut(batch):
             columns = [[], [], [], []]
-            for text, spans in zip(batch.column("text").to_pylist(), batch.column("_spans").to_pylist()):
+            numbers = lambda column, i: column[i].values.to_numpy() if column[i].is_valid else []
+            for i, text in enumerate(batch.column("text").to_pylist()):
                 data = np.frombuffer((text or "").encode("utf-8", "replace"), np.uint8)
                 depth = np.zeros(len(data) + 1, np.int64)
-                if spans:
-                    np.add.at(depth, [s["start"] for s in spans], 1)
-                    np.add.at(depth, [s["end"] for s in spans], -1)
+                np.add.at(depth, np.array(numbers(batch.column("_starts"), i), np.int64), 1)
+                np.add.at(depth, np.array(numbers(batch.column("_ends"), i), np.int64), -1)
                 gone = np.cumsum(depth)[:-1] > 0
                 row = data[~gone].tobytes(), len(data), int(gone.sum()), int((np.diff(gone.astype(np.int8), prepend=0) == 1).sum())
                 for column, value in zip(columns, row):
@@ -165,5 +165,5 @@ def remove_repeated_passages(documents: DataFrame, length: int = LENGTH, drop: l
 
         return cut
 
-    joined = without(rows, ["_spans"]).join(spans, "_key", "left")
-    return append_columns(joined, "kept binary, n_bytes bigint, n_removed bigint, n_spans bigint", start, drop=["_key", "_spans", *(drop or [])])
+    joined = without(rows, ["_starts", "_ends"]).join(spans, "_key", "left")
+    return append_columns(joined, "kept binary, n_bytes bigint, n_removed bigint, n_spans bigint", start, drop=["_key", "_starts", "_ends", *(drop or [])])

@@ -16,16 +16,25 @@ from pyspark.sql import functions as F
 from domus.llm.batches import append_columns, lower_words
 
 
+_STEM = 6
+
+
+def features(text: str | None) -> set[bytes]:
+    """The distinct words of a text, and the first bytes of the longer ones, which inflected forms share."""
+    words = set(lower_words(text))
+    return words | {w[:_STEM] + b"-" for w in words if len(w) > _STEM}
+
+
 @dataclass
 class SeverityModel:
-    """Word weights and the ascending thresholds between neighbouring grades."""
+    """Feature weights and the ascending thresholds between neighbouring grades."""
 
     weights: dict[bytes, float]
     thresholds: np.ndarray
 
     def exceed(self, text: str | None) -> np.ndarray:
         """Probability that the text's grade is above 0, above 1, and so on."""
-        score = sum(self.weights.get(w, 0.0) for w in self.weights.keys() & set(lower_words(text)))
+        score = sum(self.weights.get(w, 0.0) for w in self.weights.keys() & features(text))
         return _sigmoid(score - self.thresholds)
 
 
@@ -36,7 +45,7 @@ def _sigmoid(x):
 def _documents_with_words(sample: pd.DataFrame, min_documents: int) -> tuple[list[bytes], np.ndarray, np.ndarray]:
     """The words in at least ``min_documents`` texts, and the (row, word) pairs in which they occur."""
     seen: dict[bytes, int] = {}
-    sets = [set(lower_words(t)) for t in sample["text"]]
+    sets = [features(t) for t in sample["text"]]
     for words in sets:
         for w in words:
             seen[w] = seen.get(w, 0) + 1
@@ -52,29 +61,29 @@ def _documents_with_words(sample: pd.DataFrame, min_documents: int) -> tuple[lis
 
 
 def severity_grades(toxic: np.ndarray, rows: np.ndarray, columns: np.ndarray, n_words: int) -> np.ndarray:
-    """Grades 0, 1 and 2 from yes/no labels: toxic texts with more marker words than the median toxic text are grade 2.
+    """Grades 0, 1 and 2 from yes/no labels: toxic texts with more marker words than the average toxic text are grade 2.
 
     A marker is a word that occurs in toxic texts at ten times the rate of others.
     """
     on = np.bincount(columns[toxic[rows]], minlength=n_words) / max(1, toxic.sum())
     off = np.bincount(columns[~toxic[rows]], minlength=n_words) / max(1, (~toxic).sum())
     markers = np.bincount(rows, (on > 10 * off + 0.01)[columns], minlength=len(toxic)) if n_words else np.zeros(len(toxic))
-    middle = np.median(markers[toxic]) if toxic.any() else 0
-    return np.where(toxic, 1 + (markers > middle), 0)
+    usual = markers[toxic].mean() if toxic.any() else 0
+    return np.where(toxic, 1 + (markers > usual), 0)
 
 
 def fit_severity(
     labelled: DataFrame,
     max_documents: int = 12000,
-    min_documents: int = 8,
-    penalty: float = 4e-4,
-    steps: int = 250,
+    min_documents: int = 4,
+    penalty: float = 0.02,
+    steps: int = 600,
 ) -> SeverityModel:
     """Fit on a seeded random sample of about ``max_documents`` rows of ``labelled`` (text, toxic 0/1).
 
     Toxic rows are graded by :func:`severity_grades`. Accelerated proximal gradient
-    steps maximise the ordinal likelihood; ``penalty`` (L1) leaves weights only to
-    words that matter. Rows with a null text or label teach nothing; without any
+    steps maximise the ordinal likelihood; an L1 penalty of ``penalty`` over the root of the
+    number of rows leaves weights only to words that matter. Rows with a null text or label teach nothing; without any
     labelled row, every text has severity 0.
     """
     rows = labelled.select("text", F.col("toxic").cast("int").alias("toxic")).filter("text is not null and toxic is not null")
@@ -84,7 +93,7 @@ def fit_severity(
         return SeverityModel({}, np.array([40.0, 40.0]))
     vocabulary, at, word = _documents_with_words(sample, min_documents)
     grades = severity_grades(sample["toxic"].to_numpy() > 0, at, word, len(vocabulary))
-    weights, thresholds = _fit(grades, at, word, len(vocabulary), penalty, steps)
+    weights, thresholds = _fit(grades, at, word, len(vocabulary), penalty / len(grades) ** 0.5, steps)
     return SeverityModel({w: float(x) for w, x in zip(vocabulary, weights) if x}, thresholds)
 
 
