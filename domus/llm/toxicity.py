@@ -44,20 +44,14 @@ def _sigmoid(x):
 
 def _documents_with_words(sample: pd.DataFrame, min_documents: int) -> tuple[list[bytes], np.ndarray, np.ndarray]:
     """The words in at least ``min_documents`` texts, and the (row, word) pairs in which they occur."""
-    seen: dict[bytes, int] = {}
-    sets = [features(t) for t in sample["text"]]
-    for words in sets:
-        for w in words:
-            seen[w] = seen.get(w, 0) + 1
-    vocabulary = sorted(w for w, n in seen.items() if n >= min_documents)
-    number = {w: i for i, w in enumerate(vocabulary)}
-    rows, columns = [], []
-    for i, words in enumerate(sets):
-        own = [number[w] for w in words if w in number]
-        rows.append(np.full(len(own), i, np.int32))
-        columns.append(np.array(own, np.int32))
-    join = lambda parts: np.concatenate(parts) if parts else np.zeros(0, np.int32)
-    return vocabulary, join(rows), join(columns)
+    number: dict[bytes, int] = {}
+    own = [np.array([number.setdefault(w, len(number)) for w in features(t)], np.int32) for t in sample["text"]]
+    rows = np.repeat(np.arange(len(own), dtype=np.int32), [len(x) for x in own])
+    columns = np.concatenate([np.zeros(0, np.int32), *own])
+    often = np.bincount(columns, minlength=len(number)) >= min_documents
+    place = np.cumsum(often) - 1
+    kept = often[columns]
+    return [w for w, i in number.items() if often[i]], rows[kept], place[columns[kept]]
 
 
 def severity_grades(toxic: np.ndarray, rows: np.ndarray, columns: np.ndarray, n_words: int) -> np.ndarray:
