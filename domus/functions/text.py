@@ -11,6 +11,8 @@ from domus.schemas import TIMESTAMP_TEXT_FORMAT
 _INTEGER = r"^\s*([+-]?[0-9]+)\s*$"
 # A plain decimal number (no thousands separators, no exponent), with white space around it.
 _NUMBER = r"^\s*([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+))\s*$"
+# Spark's text of a finite double: sign, digits before and after the point, exponent.
+_DOUBLE = r"^(-?)([0-9]+)\.([0-9]+)(?:E(-?[0-9]+))?$"
 
 
 def _col(c: str | Column) -> Column:
@@ -70,19 +72,22 @@ def parse_timestamp_text(c: str | Column) -> Column:
 def decimal_text(c: str | Column) -> Column:
     """A double as plain decimal text with at least one decimal: ``1450000.0``, never ``1.45E6``.
 
-    Integral values print with ``.0``; others print through a decimal of enough scale
-    with trailing zeros removed, so no exponent appears.
+    The digits are those of the shortest text that reads back as the same double; an
+    exponent only moves the point. Null, infinite and undefined numbers give null.
     """
-    c = _col(c)
-    plain = F.regexp_replace(
-        F.regexp_replace(c.cast("decimal(38,10)").cast("string"), r"0+$", ""), r"\.$", ".0"
-    )
-    integral = F.floor(c) == c
-    return (
-        F.when(c.isNull(), F.lit(None).cast("string"))
-        .when(integral & (F.abs(c) < F.lit(1e18)), F.concat(c.cast("decimal(38,0)").cast("string"), F.lit(".0")))
-        .otherwise(plain)
+    text = _col(c).cast("string")
+    part = lambda i: F.regexp_extract(text, _DOUBLE, i)
+    digits = F.concat(part(2), F.regexp_replace(part(3), r"^0$", ""))
+    exponent = F.coalesce(F.nullif(part(4), F.lit("")).cast("int"), F.lit(0))
+    whole = exponent + 1  # digits before the point
+    large = F.concat(
+        F.substring(F.concat(digits, F.repeat(F.lit("0"), whole)), F.lit(1), whole),
+        F.lit("."),
+        F.coalesce(F.nullif(F.substring(digits, whole + 1, F.length(digits)), F.lit("")), F.lit("0")),
     )
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -whole), digits)
+    moved = F.concat(part(1), F.when(exponent > 0, large).otherwise(small))
+    return F.when(text.rlike(_DOUBLE), F.when(part(4) == "", text).otherwise(moved))
 
 
 def json_fields(text: str | Column) -> Column:

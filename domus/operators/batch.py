@@ -1,9 +1,9 @@
 """How a landed batch relates to the stored listings, by business code.
 
 Codes compare exactly (case and white space matter) and a null code matches
-nothing. Every operator here is a semi-, anti- or inner equi-join on the code, so
-Spark can broadcast a small side or sort-merge a large one; a hot code in the
-batch is split by adaptive skew-join handling rather than landing on one task.
+nothing. The codes that batch and listings share are written once. The lines then meet
+them in a broadcast or, if there are too many, in a plain shuffle join, where adaptive
+execution can split a code that very many lines have.
 """
 
 from __future__ import annotations
@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from domus.functions import active, same_value
+from domus.operators.joins import join_small
+from domus.operators.keys import stage
 
 CODE = "code_vivienda"
 
@@ -36,27 +38,27 @@ def stored_matches(listings: DataFrame, batch: DataFrame) -> DataFrame:
     )
 
 
+def _shared(batch: DataFrame, codes: DataFrame) -> DataFrame:
+    """Those of ``codes`` that occur in the batch."""
+    return stage(codes.join(batch.select(CODE).distinct(), CODE, "left_semi"), "shared-codes")
+
+
 def known_rows(batch: DataFrame, listings: DataFrame) -> DataFrame:
     """Batch lines whose code belongs to an active stored listing."""
-    return batch.join(active_codes(listings), CODE, "left_semi").select("file_name", "line_no", CODE)
+    known = _shared(batch, active_codes(listings))
+    return join_small(batch, known, CODE, "left_semi").select("file_name", "line_no", CODE)
 
 
 def new_rows(batch: DataFrame, listings: DataFrame) -> DataFrame:
     """Batch lines with a code that no active listing holds; a retired code counts as new."""
-    return (
-        batch.filter(F.col(CODE).isNotNull())
-        .join(active_codes(listings), CODE, "left_anti")
-        .select("file_name", "line_no", CODE)
-    )
+    coded = batch.filter(F.col(CODE).isNotNull())
+    return join_small(coded, _shared(batch, active_codes(listings)), CODE, "left_anti").select("file_name", "line_no", CODE)
 
 
 def unseen_rows(batch: DataFrame, listings: DataFrame) -> DataFrame:
     """Batch lines with a code that no stored listing ever held, retired ones included."""
-    return (
-        batch.filter(F.col(CODE).isNotNull())
-        .join(all_codes(listings), CODE, "left_anti")
-        .select("file_name", "line_no", CODE)
-    )
+    coded = batch.filter(F.col(CODE).isNotNull())
+    return join_small(coded, _shared(batch, all_codes(listings)), CODE, "left_anti").select("file_name", "line_no", CODE)
 
 
 def price_changes(batch: DataFrame, listings: DataFrame) -> DataFrame:
@@ -82,16 +84,15 @@ def price_changes(batch: DataFrame, listings: DataFrame) -> DataFrame:
 def batch_counts(batch: DataFrame, listings: DataFrame) -> DataFrame:
     """Total, known, new and code-less lines of a batch, in one row.
 
-    The known flag comes from a left join against the distinct active codes, so one
-    scan of the batch feeds all four counts.
+    Lines are counted by code before the codes are looked up, so a frequent code is one row.
     """
-    codes = active_codes(listings).withColumn("_known", F.lit(True))
-    flagged = batch.join(codes, CODE, "left")
-    known = F.col("_known").isNotNull()
-    has_code = F.col(CODE).isNotNull()
+    lines = batch.groupBy(CODE).agg(F.count(F.lit(1)).alias("_n"))
+    flagged = lines.join(active_codes(listings).withColumn("_known", F.lit(True)), CODE, "left")
+    known, has_code = F.col("_known").isNotNull(), F.col(CODE).isNotNull()
+    total = lambda which: F.coalesce(F.sum(F.when(which, F.col("_n"))), F.lit(0)).cast("bigint")
     return flagged.agg(
-        F.count(F.lit(1)).alias("total_rows"),
-        F.count_if(known).alias("known_rows"),
-        F.count_if(has_code & ~known).alias("new_rows"),
-        F.count_if(~has_code).alias("no_code_rows"),
+        total(F.lit(True)).alias("total_rows"),
+        total(known).alias("known_rows"),
+        total(has_code & ~known).alias("new_rows"),
+        total(~has_code).alias("no_code_rows"),
     )

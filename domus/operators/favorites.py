@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from domus import schemas as S
@@ -146,3 +146,38 @@ def price_alerts(
         .agg(F.count(F.lit(1)).alias("n_changes"), F.max_by("precio_pounds", "id_precio").alias("latest_price"))
         .select("id_usuario", "email", "id_vivienda", "n_changes", "latest_price")
     )
+
+
+def price_cuts(favorites: DataFrame, users: DataFrame, listings: DataFrame, history: DataFrame) -> DataFrame:
+    """Favourites of consenting active users whose active listing is now logged cheaper than when it was favourited.
+
+    The earlier price is the last one logged up to the favourite's time, of equal times
+    the lowest ``id_precio``; the latest is that of the highest ``id_precio``. If either row is missing or
+    has no price, there is no alert. Logged prices and favourites of a listing pass
+    once in order of time, so no favourite is paired with every logged price.
+    """
+    fans = users.filter(active() & F.col("recibir_emails")).select("id_usuario", "email")
+    live = listings.filter(active()).select("id_vivienda")
+    marked = favorites.filter(active() & F.col("fecha_creacion").isNotNull()).select(
+        "id_favorita", *PAIR, F.col("fecha_creacion").alias("_at")
+    )
+    marked = marked.join(fans, "id_usuario").join(live, "id_vivienda").withColumn("_fan", F.lit(True))
+    price = F.struct(F.col("precio_pounds").alias("price"))
+    logged = (
+        history.filter(F.col("fecha_creacion").isNotNull())
+        .groupBy("id_vivienda", F.col("fecha_creacion").alias("_at"))
+        .agg(F.min_by(price, "id_precio").alias("_logged"))
+        .withColumn("_fan", F.lit(False))
+    )
+    so_far = Window.partitionBy("id_vivienda").orderBy("_at", "_fan").rowsBetween(Window.unboundedPreceding, 0)
+    timeline = marked.unionByName(logged, allowMissingColumns=True)
+    then = timeline.withColumn("price_then", F.last("_logged", ignorenulls=True).over(so_far)["price"]).filter("_fan")
+    latest = history.groupBy("id_vivienda").agg(F.max_by("precio_pounds", "id_precio").alias("latest_price"))
+    return (
+        then.join(latest, "id_vivienda")
+        .filter("latest_price < price_then")
+        .select(
+            "id_favorita", "id_usuario", "email", "id_vivienda", "price_then", "latest_price",
+            (F.col("price_then") - F.col("latest_price")).alias("cut"),
+        )
+    )

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from domus import schemas as S
 from domus.functions import active, same_value
 from domus.operators.merge import merge_listings
-from domus.sources.tables import is_published, write_version
+from domus.sources.tables import publications, publish_tables
 
 CODE = "code_vivienda"
 
@@ -47,29 +47,25 @@ def replay_daily_batches(
 ) -> ReplayResult:
     """Merge each load date of ``batch`` in order; write both tables after each date.
 
-    ``out_root/listings/v=<date>`` holds the whole listings table after that date
-    and ``out_root/history/v=<date>`` the history rows that date added. A date
-    whose listings folder is published is skipped, so a rerun resumes after the
-    last completed date.
+    Both tables of a date, the whole listings and the history rows that it added, are
+    published together under ``out_root``. Published dates are skipped, so a rerun
+    resumes after the last of them, wherever the one before stopped.
     """
-    root = out_root.rstrip("/")
+    published: dict[str, dict[str, str]] = {}
+    for entry in publications(spark, out_root):
+        published.setdefault(entry["version"], {})[entry["name"]] = entry["path"]
     cur_listings, new_history, done = listings, [], []
     base_history = history.select(*S.HISTORY_COLUMNS)
     for day in _dates(batch):
-        lst_path, hist_path = f"{root}/listings/v={day}", f"{root}/history/v={day}"
-        if is_published(spark, lst_path) and is_published(spark, hist_path):
-            cur_listings = spark.read.parquet(lst_path)
-            new_history.append(spark.read.parquet(hist_path))
-            continue
-        so_far = _union([base_history, *new_history])
-        day_batch = batch.filter(F.col("load_date") == day)
-        result = merge_listings(cur_listings, so_far, day_batch, now=f"{day} 00:00:00")
-        # History first: a date counts as done only once its listings are published.
-        write_version(result.new_history, f"{root}/history", version=day)
-        write_version(result.listings, f"{root}/listings", version=day)
-        cur_listings = spark.read.parquet(lst_path)
-        new_history.append(spark.read.parquet(hist_path))
-        done.append(day)
+        paths = published.get(day)
+        if not paths:
+            so_far = _union([base_history, *new_history])
+            result = merge_listings(cur_listings, so_far, batch.filter(F.col("load_date") == day), now=f"{day} 00:00:00")
+            tables = {S.HISTORY: result.new_history, S.LISTINGS: result.listings}
+            paths = publish_tables(tables, out_root, version=day, added=[S.HISTORY])
+            done.append(day)
+        cur_listings = spark.read.parquet(paths[S.LISTINGS])
+        new_history.append(spark.read.parquet(paths[S.HISTORY]))
     return ReplayResult(listings=cur_listings, history=_union([base_history, *new_history]), dates=done)
 
 

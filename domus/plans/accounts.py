@@ -145,6 +145,31 @@ FROM c JOIN ({USER_FAVORITES_SQL}) f ON f.id_usuario = c.uid
 """
 
 
+def price_cut_alerts(spark: SparkSession, base: str) -> DataFrame:
+    """For consenting active users, favourites that have become cheaper since, with the cut."""
+    return FV.price_cuts(favorites(spark, base), users(spark, base), listings(spark, base), history(spark, base))
+
+
+PRICE_CUT_ALERTS_SQL = """
+WITH f AS (
+  SELECT row_number() OVER () AS n, f.id_favorita, f.id_usuario, u.email, f.id_vivienda, f.fecha_creacion
+  FROM viviendas_favoritas f
+  JOIN usuarios u ON u.id_usuario = f.id_usuario AND u.fecha_baja IS NULL AND u.recibir_emails
+  JOIN viviendas v ON v.id_vivienda = f.id_vivienda AND v.fecha_baja IS NULL
+  WHERE f.fecha_baja IS NULL
+), before AS (
+  SELECT f.*, h.precio_pounds AS price_then
+  FROM f JOIN historico_precios h ON h.id_vivienda = f.id_vivienda AND h.fecha_creacion <= f.fecha_creacion
+  QUALIFY row_number() OVER (PARTITION BY f.n ORDER BY h.fecha_creacion DESC, h.id_precio) = 1
+), newest AS (
+  SELECT id_vivienda, precio_pounds AS latest_price FROM historico_precios
+  QUALIFY row_number() OVER (PARTITION BY id_vivienda ORDER BY id_precio DESC) = 1
+)
+SELECT id_favorita, id_usuario, email, id_vivienda, price_then, latest_price, price_then - latest_price AS cut
+FROM before JOIN newest USING (id_vivienda) WHERE latest_price < price_then
+"""
+
+
 def price_alerts_for_favorites(spark: SparkSession, base: str) -> DataFrame:
     """For consenting active users, favourited active listings logged after the favourite."""
     return FV.price_alerts(favorites(spark, base), users(spark, base), listings(spark, base), history(spark, base))

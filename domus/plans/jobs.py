@@ -1,13 +1,10 @@
 """Batch jobs: run an operator over a data folder and publish its output tables.
 
-Each job writes every output as a new version folder under ``out_root``
-(``<table>/v=<run>``), the rejected inputs beside them, and a ``_PUBLISHED``
-marker in each folder only once its data is complete, so a reader never sees a
-half-written table. Tables that must change together (listings and history,
-the purge cascades) are written from one classification and published only
-after all of them are written; a failure raises and leaves nothing published.
-A job never overwrites a folder that may still be read; rerunning it writes a
-new version.
+Each job reads the tables as last published under ``out_root``, or as stored in
+``base`` before the first run, so that jobs given the same ``out_root`` build on each
+other. It writes every output, rejected inputs included, to a new folder and then
+publishes all of them at once: a reader never sees a half-written table, nor new
+listings without their history.
 """
 
 from __future__ import annotations
@@ -27,33 +24,20 @@ from domus.operators import merge as M
 from domus.operators.messages import encode_text, encode_typed
 from domus.operators import users as U
 from domus.plans.accounts import retire_listings
-from domus.plans.common import api_calls, favorites, history, landed_batch, listings, users
+from domus.plans.common import api_calls, landed_batch
 from domus.plans.feeds import valid_price_changes
 from domus.sources.exports import numbered_lines, write_lines
-from domus.sources.tables import mark_published
-
-
-def _write_all(tables: dict[str, DataFrame], out_root: str, run: str) -> dict[str, str]:
-    """Write every table, then publish them all; returns the version folders."""
-    paths = {}
-    for name, df in tables.items():
-        path = f"{out_root.rstrip('/')}/{name}/v={run}"
-        df.write.mode("error").parquet(path)
-        paths[name] = path
-    for path in paths.values():
-        mark_published(next(iter(tables.values())).sparkSession, path)
-    return paths
+from domus.sources.tables import current_table, log_publication, publish_tables
 
 
 def merge_job(spark: SparkSession, base: str, out_root: str, now: str = S.DEFAULT_NOW) -> dict[str, str]:
     """Merge the landed batch: new listings table, appended history rows, report and rejects.
 
     Listings and history come from one written copy of the classification.
-    Rerunning the job on its own output changes nothing.
+    Merging the same batch again changes nothing.
     """
-    result = M.merge_listings(listings(spark, base), history(spark, base), landed_batch(spark, base), now)
-    run = uuid.uuid4().hex
-    return _write_all(
+    result = M.merge_listings(current_table(spark, base, out_root, S.LISTINGS), current_table(spark, base, out_root, S.HISTORY), landed_batch(spark, base), now)
+    return publish_tables(
         {
             S.LISTINGS: result.listings,
             S.HISTORY: result.new_history,
@@ -61,73 +45,71 @@ def merge_job(spark: SparkSession, base: str, out_root: str, now: str = S.DEFAUL
             "merge_rejects": result.rejects,
         },
         out_root,
-        run,
+        added=[S.HISTORY],
     )
 
 
 def user_requests_job(spark: SparkSession, base: str, out_root: str) -> dict[str, str]:
     """Apply the users API's calls: the new users table and the rejected calls with a reason."""
-    out = U.apply_user_calls(users(spark, base), api_calls(spark, base))
-    return _write_all({S.USERS: out.users, "user_call_rejects": out.rejects}, out_root, uuid.uuid4().hex)
+    out = U.apply_user_calls(current_table(spark, base, out_root, S.USERS), api_calls(spark, base))
+    return publish_tables({S.USERS: out.users, "user_call_rejects": out.rejects}, out_root)
 
 
 def favorite_requests_job(spark: SparkSession, base: str, out_root: str) -> dict[str, str]:
     """Apply the favourites API's calls: the new favourites table and the rejected adds."""
-    out = FV.apply_favorite_calls(favorites(spark, base), users(spark, base), listings(spark, base), api_calls(spark, base))
-    return _write_all({S.FAVORITES: out.favorites, "favorite_call_rejects": out.rejects}, out_root, uuid.uuid4().hex)
+    out = FV.apply_favorite_calls(current_table(spark, base, out_root, S.FAVORITES), current_table(spark, base, out_root, S.USERS), current_table(spark, base, out_root, S.LISTINGS), api_calls(spark, base))
+    return publish_tables({S.FAVORITES: out.favorites, "favorite_call_rejects": out.rejects}, out_root)
 
 
 def retire_listings_job(spark: SparkSession, base: str, out_root: str) -> dict[str, str]:
     """Soft-delete the listings named by delete-property calls: the new listings table."""
-    table, _hits = retire_listings(listings(spark, base), A.calls(api_calls(spark, base), "DELETE", "/property"))
-    return _write_all({S.LISTINGS: table}, out_root, uuid.uuid4().hex)
+    table, _hits = retire_listings(current_table(spark, base, out_root, S.LISTINGS), A.calls(api_calls(spark, base), "DELETE", "/property"))
+    return publish_tables({S.LISTINGS: table}, out_root)
 
 
 def set_prices_job(spark: SparkSession, base: str, out_root: str) -> dict[str, str]:
     """Set listing prices from the price feed: the new listings table (unit prices untouched)."""
-    table, _changed = MT.set_prices(listings(spark, base), valid_price_changes(spark, base))
-    return _write_all({S.LISTINGS: table}, out_root, uuid.uuid4().hex)
+    table, _changed = MT.set_prices(current_table(spark, base, out_root, S.LISTINGS), valid_price_changes(spark, base))
+    return publish_tables({S.LISTINGS: table}, out_root)
 
 
 def purge_listings_job(spark: SparkSession, base: str, out_root: str) -> dict[str, str]:
     """Hard-delete retired listings with their history and favourites; the three tables together."""
-    out = MT.purge(listings(spark, base), "id_vivienda", ~active(), {S.HISTORY: history(spark, base), S.FAVORITES: favorites(spark, base)})
-    return _write_all(
+    out = MT.purge(current_table(spark, base, out_root, S.LISTINGS), "id_vivienda", ~active(), {S.HISTORY: current_table(spark, base, out_root, S.HISTORY), S.FAVORITES: current_table(spark, base, out_root, S.FAVORITES)})
+    return publish_tables(
         {S.LISTINGS: out["__parent__"], S.HISTORY: out[S.HISTORY], S.FAVORITES: out[S.FAVORITES]},
         out_root,
-        uuid.uuid4().hex,
     )
 
 
 def purge_users_job(spark: SparkSession, base: str, out_root: str) -> dict[str, str]:
     """Hard-delete retired users with their favourites; both tables together."""
-    out = MT.purge(users(spark, base), "id_usuario", ~active(), {S.FAVORITES: favorites(spark, base)})
-    return _write_all({S.USERS: out["__parent__"], S.FAVORITES: out[S.FAVORITES]}, out_root, uuid.uuid4().hex)
+    out = MT.purge(current_table(spark, base, out_root, S.USERS), "id_usuario", ~active(), {S.FAVORITES: current_table(spark, base, out_root, S.FAVORITES)})
+    return publish_tables({S.USERS: out["__parent__"], S.FAVORITES: out[S.FAVORITES]}, out_root)
 
 
 def rekey_job(spark: SparkSession, base: str, out_root: str) -> dict[str, str]:
     """Renumber listing ids densely and write the three re-keyed tables together."""
-    lst = listings(spark, base)
+    lst = current_table(spark, base, out_root, S.LISTINGS)
     mapping = MT.rekey_mapping(lst)
-    return _write_all(
+    return publish_tables(
         {
             S.LISTINGS: MT.rekey(lst, "id_vivienda", mapping),
-            S.HISTORY: MT.rekey(history(spark, base), "id_precio", mapping),
-            S.FAVORITES: MT.rekey(favorites(spark, base), "id_favorita", mapping),
+            S.HISTORY: MT.rekey(current_table(spark, base, out_root, S.HISTORY), "id_precio", mapping),
+            S.FAVORITES: MT.rekey(current_table(spark, base, out_root, S.FAVORITES), "id_favorita", mapping),
         },
         out_root,
-        uuid.uuid4().hex,
     )
 
 
 def reconcile_job(spark: SparkSession, base: str, out_root: str) -> dict[str, str]:
     """Change capture by comparison: history rows appended, events announced, unit prices refreshed."""
-    out = H.reconcile_prices(listings(spark, base), history(spark, base))
+    out = H.reconcile_prices(current_table(spark, base, out_root, S.LISTINGS), current_table(spark, base, out_root, S.HISTORY))
     events = out.events.select("msg_key", F.to_json(F.struct("id_precio", "id_vivienda", "precio_pounds", "precio_metro_cuadrado", F.col("event_time").alias("timestamp"))).alias("value"))
-    return _write_all(
+    return publish_tables(
         {S.LISTINGS: out.listings, S.HISTORY: out.new_history, "price_event_messages": events},
         out_root,
-        uuid.uuid4().hex,
+        added=[S.HISTORY],
     )
 
 
@@ -137,7 +119,7 @@ def export_job(spark: SparkSession, base: str, out_root: str, style: str = "sql"
     lines = numbered_lines(batch, ["load_date", "file_name", "line_no"], S.CLEAN_COLUMNS, with_id=style == "sql", style=style)
     folder = f"{out_root.rstrip('/')}/export_{style}/v={uuid.uuid4().hex}"
     write_lines(lines, folder)
-    mark_published(spark, folder)
+    log_publication(spark, out_root, {f"export_{style}": folder}, folder)
     return folder
 
 
@@ -150,5 +132,5 @@ def publish_listings_job(spark: SparkSession, base: str, out_root: str, as_text:
     encode = encode_text if as_text else encode_typed
     folder = f"{out_root.rstrip('/')}/listing_messages/v={uuid.uuid4().hex}"
     batch.select(encode(batch, S.CLEAN_COLUMNS).alias("value")).write.mode("error").text(folder)
-    mark_published(spark, folder)
+    log_publication(spark, out_root, {"listing_messages": folder}, folder)
     return folder

@@ -14,7 +14,7 @@ from domus.operators.keys import next_id
 from domus.plans.common import listings
 from domus.plans.feeds import EVENTS_CTE
 from domus.session import new_run_dir
-from domus.sources.tables import write_version
+from domus.sources.tables import publish_tables
 from domus.streaming import feeds as ST
 
 
@@ -44,7 +44,7 @@ def run_price_events(spark: SparkSession, base: str, run_dir: str, max_files: in
     rejects_feed = ST.parquet_feed(spark, base, f"{S.PRICE_EVENTS}.parquet", max_files)
     ST.price_event_rejects_stream(rejects_feed, out, f"{run_dir}/checkpoint-rejects").awaitTermination()
     applied = ST.applied_prices(spark, out)
-    write_version(ST.with_applied_prices(listings(spark, base), applied), f"{out}/{S.LISTINGS}")
+    publish_tables({S.LISTINGS: ST.with_applied_prices(listings(spark, base), applied)}, out)
     return out
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -31,17 +32,18 @@ def build_session(master: str | None = None, app_name: str = "domus", **conf: st
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names in ``spark.checkpoint.dir``.
+    """The shared folder that the session names in ``spark.checkpoint.dir``.
 
-    When the session names none (a local run or a test), a fresh local folder is
-    created and set as the checkpoint folder, so ``DataFrame.checkpoint`` works too.
+    A session on one machine may name none; it then gets a new local folder. On a cluster
+    every executor would write to its own disk, so there the setting is required.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        root = tempfile.mkdtemp(prefix="domus-work-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="domus-work-"))
+        root = context.getCheckpointDir()
     return root.rstrip("/")
 
 

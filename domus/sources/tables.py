@@ -1,16 +1,18 @@
 """Reading and writing the stored tables.
 
 A table is a folder of Parquet files. Plain Parquet has no UPDATE or DELETE, so a
-job that changes a table writes a new version folder and publishes it by writing
-a small ``_PUBLISHED`` marker last; readers take the newest published version.
+job that changes tables writes new folders and publishes them together by adding one
+file that names them all to a log; :func:`current_table` reads what the log names last.
 Nothing ever overwrites a folder that may still be read.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from domus import schemas as S
@@ -31,11 +33,12 @@ def table_path(base: str, name: str) -> str:
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read table ``name`` from ``base``; a stored table keeps its declared column order."""
-    df = spark.read.parquet(table_path(base, name))
+    return _declared(spark.read.parquet(table_path(base, name)), name)
+
+
+def _declared(df: DataFrame, name: str) -> DataFrame:
     schema = SCHEMAS.get(name)
-    if schema is not None:
-        df = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-    return df
+    return df if schema is None else df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
 
 
 def empty_table(spark: SparkSession, name: str) -> DataFrame:
@@ -43,30 +46,52 @@ def empty_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.createDataFrame([], SCHEMAS[name])
 
 
-def write_version(df: DataFrame, root: str, version: str | None = None) -> str:
-    """Write ``df`` as a new version folder under ``root`` and return its path.
-
-    The data is written first and the ``_PUBLISHED`` marker last, so a failed
-    or half-finished write is never taken for a version.
-    """
-    version = version or uuid.uuid4().hex
-    path = f"{root.rstrip('/')}/v={version}"
-    df.write.mode("error").parquet(path)
-    mark_published(df.sparkSession, path)
-    return path
-
+# One entry for each published table; ``added`` rows extend the table, others replace it.
+_PUBLICATION = "version string, at bigint, name string, path string, added boolean"
 
-def mark_published(spark: SparkSession, path: str) -> None:
-    spark.createDataFrame([(path,)], "path string").coalesce(1).write.mode("overwrite").text(
-        f"{path}/_PUBLISHED"
-    )
 
+def publish_tables(
+    tables: dict[str, DataFrame], root: str, version: str | None = None, added: Sequence[str] = ()
+) -> dict[str, str]:
+    """Write every table to a new folder under ``root``, then publish all of them at once.
 
-def is_published(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(f"{path}/_PUBLISHED")
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hadoop_path))
+    Those named in ``added`` hold only new rows. Returns the folders.
+    """
+    run = uuid.uuid4().hex
+    paths = {name: f"{root.rstrip('/')}/{name}/v={run}" for name in tables}
+    for name, df in tables.items():
+        df.write.mode("error").parquet(paths[name])
+    log_publication(next(iter(tables.values())).sparkSession, root, paths, version or run, added)
+    return paths
+
+
+def log_publication(
+    spark: SparkSession, root: str, paths: dict[str, str], version: str, added: Sequence[str] = ()
+) -> None:
+    """Add one file that names all ``paths`` to the log of ``root``; before that, readers see none of them."""
+    now = time.time_ns()
+    rows = [(version, now, name, path, name in added) for name, path in paths.items()]
+    spark.createDataFrame(rows, _PUBLICATION).coalesce(1).write.mode("append").json(f"{root.rstrip('/')}/published")
+
+
+def publications(spark: SparkSession, root: str) -> list[Row]:
+    """The log of ``root``, oldest first: a few short entries for each run."""
+    log = f"{root.rstrip('/')}/published"
+    if not path_exists(spark, log):
+        return []
+    return sorted(spark.read.schema(_PUBLICATION).json(log).collect(), key=lambda entry: entry["at"])
+
+
+def current_table(spark: SparkSession, base: str, root: str, name: str) -> DataFrame:
+    """Table ``name`` as last published under ``root``; as stored in ``base`` until a run replaces it."""
+    whole, more = None, []
+    for entry in publications(spark, root):
+        if entry["name"] == name and entry["added"]:
+            more.append(entry["path"])
+        elif entry["name"] == name:
+            whole, more = entry["path"], []
+    table = _declared(spark.read.parquet(whole), name) if whole else read_table(spark, base, name)
+    return table.unionByName(_declared(spark.read.parquet(*more), name)) if more else table
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

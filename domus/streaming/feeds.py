@@ -190,9 +190,9 @@ def price_event_rejects_stream(feed: DataFrame, out_root: str, checkpoint: str,
     decoded = MS.decode_price_events(feed).filter(~F.col("valid"))
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        batch.dropDuplicates(MS.MESSAGE_KEY).select(*MS.MESSAGE_KEY, F.lit("invalid").alias("reason")).write.mode(
-            "overwrite"
-        ).parquet(_batch_dir(f"{out_root}/rejects", batch_id))
+        root = f"{out_root}/rejects"
+        new = _without_seen(batch, [_previous_batches(batch.sparkSession, root, batch_id)])
+        new.select(*MS.MESSAGE_KEY, F.lit("invalid").alias("reason")).write.mode("overwrite").parquet(_batch_dir(root, batch_id))
 
     return (
         decoded.writeStream.foreachBatch(run)

@@ -20,6 +20,7 @@ SQL_CASES = [
     (accounts.user_favorites, accounts.USER_FAVORITES_SQL),
     (accounts.requested_user_favorites, accounts.REQUESTED_USER_FAVORITES_SQL),
     (accounts.price_alerts_for_favorites, accounts.PRICE_ALERTS_FOR_FAVORITES_SQL),
+    (accounts.price_cut_alerts, accounts.PRICE_CUT_ALERTS_SQL),
     (accounts.retire_requested_listings, accounts.RETIRE_REQUESTED_LISTINGS_SQL),
 ]
 
@@ -192,3 +193,18 @@ def test_user_call_edge_cases(spark):
     assert got[3]["apellido1"] == "Ng" and got[3]["recibir_emails"] is True
     assert got[3]["fecha_creacion"] == t[5] and got[3]["fecha_modificacion"] == t[6]
     assert len(got) == 3
+
+
+def test_price_cut_takes_the_price_at_the_favourites_time(spark):
+    from domus.operators.favorites import price_cuts
+
+    # Made up for the test: three favourites of one listing, whose price is logged at 100, 90 and, back-dated, 80.
+    made = lambda sql: spark.sql(sql)
+    users = made("SELECT 1L id_usuario, 'a@example.org' email, true recibir_emails, cast(null AS timestamp_ntz) fecha_baja")
+    listings = made("SELECT 5L id_vivienda, cast(null AS timestamp_ntz) fecha_baja")
+    favorites = made("""SELECT *, 1L id_usuario, 5L id_vivienda, cast(null AS timestamp_ntz) fecha_baja FROM VALUES
+        (1L, timestamp_ntz'2024-01-01'), (2L, timestamp_ntz'2024-01-02'), (3L, timestamp_ntz'2024-03-01'), (4L, null) t(id_favorita, fecha_creacion)""")
+    history = made("""SELECT *, 5L id_vivienda FROM VALUES (1L, timestamp_ntz'2024-01-02', 100d),
+        (2L, timestamp_ntz'2024-02-02', 90d), (3L, timestamp_ntz'2024-01-02', 80d) t(id_precio, fecha_creacion, precio_pounds)""")
+    got = price_cuts(favorites, users, listings, history).select("id_favorita", "price_then", "latest_price", "cut")
+    assert sorted(map(tuple, got.collect())) == [(2, 100.0, 80.0, 20.0), (3, 90.0, 80.0, 10.0)]

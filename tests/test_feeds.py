@@ -124,6 +124,8 @@ def test_daily_replay_matches_one_pass_and_resumes(spark):
     base = _base("odd")
     lst, hist, batch = listings(spark, base), history(spark, base), landed_batch(spark, base)
     run = new_run_dir(spark, "test-replay")
+    # left by a run that stopped while it wrote its first date
+    lst.limit(1).write.parquet(f"{run}/{S.LISTINGS}/v=unpublished")
     done = R.replay_daily_batches(spark, lst, hist, batch, run)
     got = R.replay_outcome(lst, done, hist, batch)
     want = R.daily_merge_outcome(lst, batch)

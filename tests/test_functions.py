@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from domus import schemas as S
-from domus.functions import integer_text, number_text, unit_price, unit_price_or_zero, uuid_from_key, yes_flag, yes_no_flag
+from domus.functions import decimal_text, integer_text, number_text, unit_price, unit_price_or_zero, uuid_from_key, yes_flag, yes_no_flag
 from domus.operators.merge import merge_listings
 
 
@@ -147,3 +147,22 @@ def test_merge_zero_area_inserts_null_unit_price(spark, stored):
 def test_merge_empty_batch_changes_nothing(spark, stored):
     r = _merge(spark, stored, [])
     assert r.report.count() == 0 and r.new_history.count() == 0 and r.listings.count() == 2
+
+
+def test_decimal_text_keeps_every_digit(spark):
+    values = [0.123456789012, 1e28, -1.5e-7, 1450000.0, 12345678.9, 1e7, 0.0, 5e-324, 1.7976931348623157e308, None, float("inf")]
+    rows = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v double")
+    texts = [r[0] for r in rows.orderBy("i").select(decimal_text("v")).collect()]
+    assert texts[-2:] == [None, None]
+    assert all("E" not in t and "." in t and float(t) == v for t, v in zip(texts[:-2], values))
+    assert texts[1] == "1" + "0" * 28 + ".0" and texts[2] == "-0.00000015" and texts[3] == "1450000.0"
+
+
+def test_csv_folder_keeps_empty_text_and_line_breaks(spark, tmp_path):
+    from domus.sources.exports import append_csv, read_csv
+
+    # Awkward texts made up for the test.
+    rows = [(1, ""), (2, None), (3, 'two\nlines, "quoted"'), (4, " spaced "), (5, '""'), (6, "back\\slash"), (7, "a\r\nb")]
+    df = spark.createDataFrame(rows, "i int, t string")
+    append_csv(df, str(tmp_path / "csv"))
+    assert sorted(map(tuple, read_csv(spark, str(tmp_path / "csv"), df.schema).collect())) == rows

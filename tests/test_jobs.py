@@ -7,25 +7,23 @@ import os
 from domus import schemas as S
 from domus.plans import jobs
 from domus.session import new_run_dir
-from domus.sources.tables import is_published
+from domus.sources.tables import current_table, publications
 
 
 def _base(folder):
     return os.path.join(os.environ["TEST_DATA_DIR"], folder)
 
 
-def test_merge_job_publishes_and_rerun_changes_nothing(spark):
-    base = _base("odd")
-    out = new_run_dir(spark, "test-merge-job")
-    paths = jobs.merge_job(spark, base, out)
-    assert all(is_published(spark, p) for p in paths.values())
-    # A second data folder made of the job's outputs: the new listings, the whole history.
-    second = new_run_dir(spark, "test-merge-job-2")
-    spark.read.parquet(paths[S.LISTINGS]).write.parquet(f"{second}/{S.LISTINGS}.parquet")
-    hist = spark.read.parquet(f"{base}/{S.HISTORY}.parquet").unionByName(spark.read.parquet(paths[S.HISTORY]))
-    hist.write.parquet(f"{second}/{S.HISTORY}.parquet")
-    spark.read.parquet(f"{base}/raw_listings.parquet").write.parquet(f"{second}/raw_listings.parquet")
-    again = jobs.merge_job(spark, second.replace("file:", ""), new_run_dir(spark, "test-merge-job-3"))
+def test_merges_build_on_what_was_published(spark):
+    base, out = _base("odd"), new_run_dir(spark, "test-merge-job")
+    stored = current_table(spark, base, out, S.HISTORY).count()
+    first = jobs.merge_job(spark, base, out)
+    # A run that stops before it publishes, made up for the test: its folders stay unread.
+    spark.range(3).write.parquet(f"{out}/{S.LISTINGS}/v=unpublished")
+    assert {p["path"] for p in publications(spark, out)} == set(first.values())
+    added = spark.read.parquet(first[S.HISTORY]).count()
+    assert added and current_table(spark, base, out, S.HISTORY).count() == stored + added
+    again = jobs.merge_job(spark, base, out)
     assert spark.read.parquet(again[S.HISTORY]).count() == 0
     actions = {r[0] for r in spark.read.parquet(again["merge_report"]).select("action").distinct().collect()}
     assert actions <= {"unchanged", "rejected"}
