@@ -95,7 +95,8 @@ def repeated_lines(documents: DataFrame, max_edits: int = MAX_EDITS, min_chars:
     """
     links = stage(similar_lines(documents, max_edits, min_chars), "line-links")
     degree = links.select(F.col("a").alias("line_id")).union(links.select("b")).groupBy("line_id").agg(F.count(F.lit(1)).alias("n_links"))
-    known = classes_of(links).withColumnRenamed("id", "line_id").join(degree, "line_id")
+    # written, so that the lines meet them in plain joins, where adaptive execution splits a very common line
+    known = stage(classes_of(links).withColumnRenamed("id", "line_id").join(degree, "line_id"), "line-classes")
     places = _lines(documents, min_chars).filter("doc_id is not null").select("doc_id", "at", "line_id")
     named = places.join(known, "line_id", "left").select(
         "doc_id", "at", F.coalesce("class_id", "line_id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links")
@@ -105,7 +106,7 @@ def repeated_lines(documents: DataFrame, max_edits: int = MAX_EDITS, min_chars:
     inside = named.groupBy("class_id", "doc_id").agg(F.min("at").alias("first_at"), F.count(F.lit(1)).alias("n"))
     original = inside.groupBy("class_id").agg(F.min("doc_id").alias("first_doc"), F.sum("n").alias("n")).filter("n > 1")
     original = original.join(inside.select("class_id", F.col("doc_id").alias("first_doc"), "first_at"), ["class_id", "first_doc"])
-    repeats = named.join(original, "class_id").filter("doc_id != first_doc or at != first_at")
+    repeats = named.join(stage(original, "line-originals"), "class_id").filter("doc_id != first_doc or at != first_at")
     return repeats.select("doc_id", "at", "class_id", "n_links").distinct()
 
 
