@@ -2,8 +2,8 @@
 
 Built from Spark expressions only. Lines within k edits of each other share, in the
 same place give or take k characters, at least one of k + 1 segments. The segments
-of all lines are an index that the lines' own substrings probe; a banded edit
-distance confirms the hits.
+of all lines are an index that the lines' own substrings probe. Hits whose letters
+differ by too much go at once; a banded edit distance confirms the others.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from domus.operators.keys import stage
 
 MAX_EDITS = 2
 MIN_CHARS = 40
-# Line hashes share this many marks in the broadcast pre-filter of lines to compare.
+# Hashes share this many marks in the broadcast filters before a shuffle.
 _MARKS = 1 << 20
 
 
@@ -27,25 +27,36 @@ def _segment(length: Column, number: int, parts: int) -> tuple[Column, Column]:
     return at(number), at(number + 1) - at(number)
 
 
-def _index_keys(line: Column, length: Column, edits: int) -> Column:
-    keys = []
-    for i in range(edits + 1):
-        start, size = _segment(length, i, edits + 1)
-        keys.append(F.xxhash64(length, F.lit(i), F.substring(line, start + 1, size)))
-    return F.array(*keys)
+def _segment_keys(line: Column, edits: int) -> Column:
+    """Keys of a line: first its own ``edits`` + 1 segments, which are also the index, then its other probes.
 
-
-def _probe_keys(line: Column, length: Column, edits: int) -> Column:
-    """Keys of the substrings that a line shares with some shorter or equally long line within ``edits``."""
-    keys = []
+    A probe is a substring that an equally long or shorter line within ``edits`` may have as a segment.
+    """
+    own, others = [], []
     for shorter in range(edits + 1):
-        other = length - shorter
+        length = F.length(line) - shorter
         for i in range(edits + 1):
-            start, size = _segment(other, i, edits + 1)
+            start, size = _segment(length, i, edits + 1)
             # errors left of the segment shift it by at most i, those on its right leave at most edits - i
             for shift in range(max(-i, shorter - (edits - i)), min(i, shorter + edits - i) + 1):
-                keys.append(F.xxhash64(other, F.lit(i), F.substring(line, start + 1 + shift, size)))
-    return F.array(*keys)
+                key = F.xxhash64(length, F.lit(i), F.substring(line, start + 1 + shift, size))
+                (others if shorter or shift else own).append(key)
+    return F.array(*own, *others)
+
+
+def _parities(items: Column) -> Column:
+    """A bit for each of 64 groups of ``items``: whether the array has an odd number of them."""
+    flip = lambda bits, item: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.hash(item), F.lit(64))))
+    return F.aggregate(items, F.lit(0).cast("bigint"), flip)
+
+
+def _with_parities(lines: DataFrame) -> DataFrame:
+    """``lines`` with the parities of their characters and of their pairs of neighbouring characters.
+
+    One edit changes at most two of the former and four of the latter.
+    """
+    pairs = F.zip_with(F.split("line", ""), F.split(F.expr("substring(line, 2)"), ""), lambda c, following: F.struct(c, following))
+    return lines.withColumns({"letters": _parities(F.split("line", "")), "neighbours": _parities(pairs)})
 
 
 def _lines(documents: DataFrame, min_chars: int) -> DataFrame:
@@ -54,27 +65,34 @@ def _lines(documents: DataFrame, min_chars: int) -> DataFrame:
     return each.filter(F.length("line") >= min_chars).withColumn("line_id", F.xxhash64("line"))
 
 
+def _marked(rows: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
+    """``rows`` without most of those whose ``column`` isn't in ``wanted``, by a broadcast of at most _MARKS marks."""
+    mark = F.pmod(column, F.lit(_MARKS)).alias("_mark")
+    return rows.select("*", mark).join(F.broadcast(wanted.select(mark).distinct()), "_mark", "left_semi").drop("_mark")
+
+
 def similar_lines(documents: DataFrame, max_edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
     """Pairs (a, b) of ids of different lines that are within ``max_edits`` of each other."""
     lines = _lines(documents, min_chars).select("line_id", "line")
-    distinct = lines.groupBy("line").agg(F.min("line_id").alias("line_id"))
-    size = F.length("line")
-    probes = distinct.select("line_id", _index_keys(F.col("line"), size, max_edits).alias("index"), _probe_keys(F.col("line"), size, max_edits).alias("probe"))
-    probes = probes.select("line_id", F.explode(F.expr(
-        "concat(transform(index, k -> struct(k as key, true as indexed)), transform(array_distinct(probe), k -> struct(k as key, false as indexed)))"
-    )).alias("k")).select("line_id", "k.key", "k.indexed")
-    # one shuffle brings an index entry and its probes together; a key that only one line has is dropped at once
-    groups = probes.groupBy("key").agg(
-        F.collect_set(F.when(F.col("indexed"), F.col("line_id"))).alias("here"),
-        F.collect_set(F.when(~F.col("indexed"), F.col("line_id"))).alias("there"),
-    ).filter("size(here) > 0 and size(array_union(here, there)) > 1")
-    pairs = groups.select("there", F.explode("here").alias("a")).select("a", F.explode("there").alias("b")).filter("a != b")
-    pairs = stage(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "line-pairs")
-
-    wanted = pairs.select(F.col("a").alias("line_id")).union(pairs.select("b")).distinct()
-    marks = wanted.select(F.pmod("line_id", F.lit(_MARKS)).alias("mark")).distinct()
-    marked = lines.withColumn("mark", F.pmod("line_id", F.lit(_MARKS))).join(F.broadcast(marks), "mark", "left_semi")
-    texts = stage(marked.groupBy("line").agg(F.min("line_id").alias("line_id")).join(wanted, "line_id", "left_semi"), "lines")
+    keys = lines.select("line_id", F.posexplode(_segment_keys(F.col("line"), max_edits)).alias("place", "key"))
+    indexed = F.col("place") <= max_edits
+    # three numbers a key, however many lines have it, tell whether an indexed line meets another one there
+    shared = keys.groupBy("key").agg(F.min("line_id").alias("low"), F.max("line_id").alias("high"), F.max(indexed).alias("indexed"))
+    shared = stage(shared.filter("indexed and low != high").select("key"), "shared-segments")
+    members = _marked(keys, "key", shared).groupBy("key", "line_id").agg(F.min("place").alias("place"))
+    members = stage(members.join(shared, "key", "left_semi"), "segment-lines")
+
+    wanted = members.select("line_id").distinct()
+    texts = _marked(lines, "line_id", wanted).groupBy("line").agg(F.min("line_id").alias("line_id"))
+    texts = stage(_with_parities(texts.join(wanted, "line_id", "left_semi")), "lines")
+    members = stage(members.join(texts.drop("line"), "line_id"), "segment-parities")
+    one, two = members.filter(indexed).alias("one"), members.alias("two")
+    differ = lambda name: F.bit_count(F.col(f"one.{name}").bitwiseXOR(F.col(f"two.{name}")))
+    plausible = (differ("letters") <= 2 * max_edits) & (differ("neighbours") <= 4 * max_edits)
+    pairs = one.join(two, F.expr("one.key = two.key and one.line_id != two.line_id") & plausible)
+    pairs = pairs.select(F.least("one.line_id", "two.line_id").alias("a"), F.greatest("one.line_id", "two.line_id").alias("b"))
+    pairs = stage(pairs.distinct(), "line-pairs")
+
     both = pairs.join(texts.select(F.col("line_id").alias("a"), F.col("line").alias("one")), "a").join(
         texts.select(F.col("line_id").alias("b"), F.col("line").alias("two")), "b"
     )
