@@ -27,19 +27,19 @@ def _segment(length: Column, number: int, parts: int) -> tuple[Column, Column]:
     return at(number), at(number + 1) - at(number)
 
 
-def _segment_keys(line: Column, edits: int) -> Column:
-    """Keys of a line: first its own ``edits`` + 1 segments, which are also the index, then its other probes.
+def _segment_keys(wide: Column, chars: Column, edits: int) -> Column:
+    """Keys of a line of ``chars`` characters, ``wide`` with four bytes for each: first its own ``edits`` + 1 segments, which are also the index, then its other probes.
 
     A probe is a substring that an equally long or shorter line within ``edits`` may have as a segment.
     """
     own, others = [], []
     for shorter in range(edits + 1):
-        length = F.length(line) - shorter
+        length = chars - shorter
         for i in range(edits + 1):
             start, size = _segment(length, i, edits + 1)
             # errors left of the segment shift it by at most i, those on its right leave at most edits - i
             for shift in range(max(-i, shorter - (edits - i)), min(i, shorter + edits - i) + 1):
-                key = F.xxhash64(length, F.lit(i), F.substring(line, start + 1 + shift, size))
+                key = F.xxhash64(length, F.lit(i), F.substring(wide, (start + shift) * 4 + 1, size * 4))
                 (others if shorter or shift else own).append(key)
     return F.array(*own, *others)
 
@@ -74,7 +74,9 @@ def _marked(rows: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
 def similar_lines(documents: DataFrame, max_edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
     """Pairs (a, b) of ids of different lines that are within ``max_edits`` of each other."""
     lines = _lines(documents, min_chars).select("line_id", "line")
-    keys = lines.select("line_id", F.posexplode(_segment_keys(F.col("line"), max_edits)).alias("place", "key"))
+    # characters of equal width are found without reading the line from its start for every segment
+    wide = lines.select("line_id", F.encode("line", "UTF-32").alias("wide"), F.length("line").alias("chars"))
+    keys = wide.select("line_id", F.posexplode(_segment_keys(F.col("wide"), F.col("chars"), max_edits)).alias("place", "key"))
     indexed = F.col("place") <= max_edits
     # three numbers a key, however many lines have it, tell whether an indexed line meets another one there
     shared = keys.groupBy("key").agg(F.min("line_id").alias("low"), F.max("line_id").alias("high"), F.max(indexed).alias("indexed"))
