@@ -3,7 +3,8 @@
 Built from Spark expressions only. Lines within k edits of each other share, in the
 same place give or take k characters, at least one of k + 1 segments. The segments
 of all lines are an index that the lines' own substrings probe. Hits whose letters
-differ by too much go at once; a banded edit distance confirms the others.
+differ by too much go at once; a banded edit distance confirms the others. In short lines a few
+edits make another statement, so those are repeated only by exact copies.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from domus.llm.totals import classes_of
 from domus.operators.keys import stage
 
 MAX_EDITS = 2
+# Shorter lines are compared for equality only.
 MIN_CHARS = 40
 # Hashes share this many marks in the broadcast filters before a shuffle.
 _MARKS = 1 << 20
@@ -59,7 +61,7 @@ def _with_parities(lines: DataFrame) -> DataFrame:
     return lines.withColumns({"letters": _parities(F.split("line", "")), "neighbours": _parities(pairs)})
 
 
-def _lines(documents: DataFrame, min_chars: int) -> DataFrame:
+def _lines(documents: DataFrame, min_chars: int = 1) -> DataFrame:
     """(doc_id, at, line, line_id) of all lines of at least ``min_chars`` characters."""
     each = documents.select("doc_id", F.posexplode(F.split("text", "\n")).alias("at", "line"))
     return each.filter(F.length("line") >= min_chars).withColumn("line_id", F.xxhash64("line"))
@@ -72,7 +74,7 @@ def _marked(rows: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
 
 
 def similar_lines(documents: DataFrame, max_edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
-    """Pairs (a, b) of ids of different lines that are within ``max_edits`` of each other."""
+    """Pairs (a, b) of ids of different lines of at least ``min_chars`` characters that are within ``max_edits`` of each other."""
     lines = _lines(documents, min_chars).select("line_id", "line")
     # characters of equal width are found without reading the line from its start for every segment
     wide = lines.select("line_id", F.encode("line", "UTF-32").alias("wide"), F.length("line").alias("chars"))
@@ -108,8 +110,8 @@ def repeated_lines(documents: DataFrame, max_edits: int = MAX_EDITS, min_chars:
     turn one into the other. Of each class, the first line of the document with the
     smallest id is the original. ``at`` counts a text's lines from 0; ``n_links`` is the
     number of other wordings within ``max_edits`` of the line. Lines under
-    ``min_chars`` characters are too common to be copies and are left alone. Null texts
-    have no lines; lines of rows without an id are compared but never reported;
+    ``min_chars`` characters are equal only to exact copies. Empty lines separate
+    paragraphs and are left alone. Null texts have no lines; lines of rows without an id are compared but never reported;
     repeated rows are one document; other columns are ignored. Lines are identified by
     a 64-bit hash.
     """
@@ -117,7 +119,7 @@ def repeated_lines(documents: DataFrame, max_edits: int = MAX_EDITS, min_chars:
     degree = links.select(F.col("a").alias("line_id")).union(links.select("b")).groupBy("line_id").agg(F.count(F.lit(1)).alias("n_links"))
     # written, so that the lines meet them in plain joins, where adaptive execution splits a very common line
     known = stage(classes_of(links).withColumnRenamed("id", "line_id").join(degree, "line_id"), "line-classes")
-    places = _lines(documents, min_chars).filter("doc_id is not null").select("doc_id", "at", "line_id")
+    places = _lines(documents).filter("doc_id is not null").select("doc_id", "at", "line_id")
     named = places.join(known, "line_id", "left").select(
         "doc_id", "at", F.coalesce("class_id", "line_id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links")
     )

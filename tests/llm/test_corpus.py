@@ -121,12 +121,20 @@ def test_repeated_lines(spark, empty):
     rows = [(1, f"{one}\nshort\n{other}"), (2, f"short\n{one[:20]}X{one[21:]}"), (3, f"{one[:9]}{one[10:]}\n{words(rng, 15)}"), (4, None), (5, f"{other}\n{other}"), (6, "")]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string")
     found = {(r.doc_id, r.at) for r in lines.repeated_lines(docs).collect()}
-    assert found == {(2, 1), (3, 0), (5, 0), (5, 1)}
+    assert found == {(2, 0), (2, 1), (3, 0), (5, 0), (5, 1)}
     rest = {r.doc_id: r.text for r in lines.drop_repeated_lines(docs).collect()}
-    assert rest[1] == rows[0][1] and rest[2] == "short" and rest[4] is None and rest[5] == ""
+    assert rest[1] == rows[0][1] and rest[2] == "" and rest[4] is None and rest[5] == ""
     assert lines.repeated_lines(empty).isEmpty()
 
 
+def test_short_lines_repeat_by_exact_copies(spark):
+    rows = [(1, "All rights reserved.\n\nPage 1"), (2, "Page 2\n\nAll rights reserved."), (3, "All rights reserved!\nPage 1")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    assert {(r.doc_id, r.at) for r in lines.repeated_lines(docs).collect()} == {(2, 2), (3, 1)}
+    rest = {r.doc_id: r.text for r in lines.drop_repeated_lines(docs).collect()}
+    assert rest == {1: rows[0][1], 2: "Page 2\n", 3: "All rights reserved!"}
+
+
 def test_quality_counts(spark, empty):
     phrase = "one two three four five six seven eight"
     text = f"{phrase} nine\n{phrase} ten # $\n \nx\nx"
