@@ -103,12 +103,13 @@ def similar_lines(documents: DataFrame, max_edits: int = MAX_EDITS, min_chars: i
     return both.filter(F.levenshtein("one", "two", max_edits) >= 0).select("a", "b")
 
 
-def repeated_lines(documents: DataFrame, max_edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
-    """(doc_id, at, class_id, n_links) of every line of ``documents`` (doc_id, text) that repeats an earlier one.
+def line_classes(documents: DataFrame, max_edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
+    """(doc_id, at, class_id, n_links, first_doc, first_at) of every line of ``documents`` (doc_id, text) that stands in several places.
 
     Lines are equal if up to ``max_edits`` edits, directly or through other lines,
     turn one into the other. Of each class, the first line of the document with the
-    smallest id is the original. ``at`` counts a text's lines from 0; ``n_links`` is the
+    smallest id is the original; it is returned too, and ``first_doc`` and ``first_at``
+    name its place. ``at`` counts a text's lines from 0; ``n_links`` is the
     number of other wordings within ``max_edits`` of the line. Lines under
     ``min_chars`` characters are equal only to exact copies. Empty lines separate
     paragraphs and are left alone. Null texts have no lines; lines of rows without an id are compared but never reported;
@@ -125,11 +126,18 @@ def repeated_lines(documents: DataFrame, max_edits: int = MAX_EDITS, min_chars:
     )
     named = stage(named, "line-places")
     # the original: least document, then least place in it
-    inside = named.groupBy("class_id", "doc_id").agg(F.min("at").alias("first_at"), F.count(F.lit(1)).alias("n"))
-    original = inside.groupBy("class_id").agg(F.min("doc_id").alias("first_doc"), F.sum("n").alias("n")).filter("n > 1")
+    inside = named.groupBy("class_id", "doc_id").agg(F.min("at").alias("first_at"), F.max("at").alias("last_at"))
+    several = (F.count(F.lit(1)) > 1) | F.max(F.col("last_at") > F.col("first_at"))
+    original = inside.groupBy("class_id").agg(F.min("doc_id").alias("first_doc"), several.alias("several")).filter("several")
     original = original.join(inside.select("class_id", F.col("doc_id").alias("first_doc"), "first_at"), ["class_id", "first_doc"])
-    repeats = named.join(stage(original, "line-originals"), "class_id").filter("doc_id != first_doc or at != first_at")
-    return repeats.select("doc_id", "at", "class_id", "n_links").distinct()
+    members = named.join(stage(original, "line-originals"), "class_id")
+    return members.select("doc_id", "at", "class_id", "n_links", "first_doc", "first_at").distinct()
+
+
+def repeated_lines(documents: DataFrame, max_edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
+    """The rows of :func:`line_classes` without the originals: (doc_id, at, class_id, n_links) of every line that repeats an earlier one."""
+    members = line_classes(documents, max_edits, min_chars)
+    return members.filter("doc_id != first_doc or at != first_at").select("doc_id", "at", "class_id", "n_links")
 
 
 def drop_repeated_lines(documents: DataFrame, max_edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:

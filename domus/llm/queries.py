@@ -70,13 +70,15 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_document_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document with repeated lines: how many, which ones, and how many similar wordings they have."""
-    found = lines.repeated_lines(read_table(spark, folder, "documents").select("doc_id", "text"))
-    return found.groupBy("doc_id").agg(
-        F.count(F.lit(1)).alias("n_repeated"),
-        F.sum("n_links").alias("n_links"),
-        F.array_sort(F.collect_set("at")).alias("repeated_lines"),
-    )
+    """Per document, its lines that stand in several places: each with its class, similar wordings and the class's first place.
+
+    Documents without such lines have an empty list.
+    """
+    documents = read_table(spark, folder, "documents").select("doc_id", "text")
+    line = F.struct("at", "class_id", "n_links", "first_doc", "first_at").alias("line")
+    found = lines.line_classes(documents).select("doc_id", line)
+    everyone = found.unionByName(documents.select("doc_id"), allowMissingColumns=True)
+    return everyone.groupBy("doc_id").agg(F.array_sort(F.collect_set("line")).alias("lines"))
 
 
 def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:

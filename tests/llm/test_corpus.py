@@ -11,7 +11,7 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from domus.llm import decontamination, hidden_markov, languages, lines, near_duplicates, packing, passages, quality, toxicity
+from domus.llm import decontamination, hidden_markov, languages, lines, near_duplicates, packing, passages, quality, queries, toxicity
 from domus.llm.preferences import format_preferences
 from domus.llm.tokens import TextTokenizer
 from pyspark.sql import functions as F
@@ -135,6 +135,17 @@ def test_short_lines_repeat_by_exact_copies(spark):
     assert rest == {1: rows[0][1], 2: "Page 2\n", 3: "All rights reserved!"}
 
 
+def test_every_member_of_a_line_class_is_listed(spark, tmp_path):
+    rng = random.Random(7)
+    long = words(rng, 15)
+    rows = [(1, f"{long}\nHome"), (2, f"alone\n{long[:20]}X{long[21:]}"), (3, "nothing shared"), (4, None), (5, "Home\nHome"), (6, "twice"), (6, "twice")]
+    spark.createDataFrame(rows, "doc_id bigint, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = {r.doc_id: r.lines for r in queries.repeated_document_lines(spark, str(tmp_path)).collect()}
+    places = {i: [(x.at, x.n_links, x.first_doc, x.first_at) for x in listed] for i, listed in found.items()}
+    assert places == {1: [(0, 1, 1, 0), (1, 0, 1, 1)], 2: [(1, 1, 1, 0)], 3: [], 4: [], 5: [(0, 0, 1, 1), (1, 0, 1, 1)], 6: []}
+    assert found[1][0].class_id == found[2][0].class_id != found[1][1].class_id == found[5][0].class_id
+
+
 def test_quality_counts(spark, empty):
     phrase = "one two three four five six seven eight"
     text = f"{phrase} nine\n{phrase} ten # $\n \nx\nx"
