@@ -130,7 +130,7 @@ def _improve(model: HiddenMarkov, rows: DataFrame, prior: np.ndarray) -> HiddenM
     return HiddenMarkov(start / start.sum(), transition / transition.sum(axis=1, keepdims=True), emission / emission.sum(axis=0))
 
 
-def score_texts(documents: DataFrame, train: Column, states: int = STATES, warm_up: int = 10, warm_up_documents: int = 4000) -> DataFrame:
+def score_texts(documents: DataFrame, train: Column, states: int = STATES, warm_up: int = 10) -> DataFrame:
     """The log10 probability of every whole ``text`` under a model of the rows where ``train`` holds.
 
     Returns all other columns with ``n_tokens`` (words and one end), ``n_known`` (those that
@@ -139,9 +139,8 @@ def score_texts(documents: DataFrame, train: Column, states: int = STATES, warm_
     like an empty one: only its end is scored. Repeated rows are scored one by one;
     columns named like the results are replaced.
 
-    Word counts cover all training texts. Baum-Welch starts with ``warm_up`` steps on a
-    seeded sample of about ``warm_up_documents`` texts; the last step takes the expected
-    counts from all training texts. Frequent words, at most ``FREQUENT``, are broadcast;
+    Word counts cover all training texts. Baum-Welch takes ``warm_up`` steps and a last one,
+    each with the expected counts of all training texts. Frequent words, at most ``FREQUENT``, are broadcast;
     all others meet their counts in a join.
     """
     spark = documents.sparkSession
@@ -201,10 +200,8 @@ def score_texts(documents: DataFrame, train: Column, states: int = STATES, warm_
     model = _initial(symbol_counts, states)
     training = encoded.filter("_train")
     if ends:
-        sample = stage(training.select("symbols").sample(min(1.0, warm_up_documents / ends), seed=9), "warm-up")
-        for _ in range(warm_up):
-            model = _improve(model, sample, prior)
-        model = _improve(model, training, prior)
+        for _ in range(warm_up + 1):
+            model = _improve(model, training, prior)
     shared = spark.sparkContext.broadcast((model, class_logs))
 
     def start_scoring():

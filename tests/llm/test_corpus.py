@@ -198,6 +198,14 @@ def test_text_likelihoods(docs, empty):
     assert hidden_markov.score_texts(empty, F.lit(True)).isEmpty()
 
 
+def test_every_training_step_reads_all_texts(spark, monkeypatch):
+    read, improve = [], hidden_markov._improve
+    monkeypatch.setattr(hidden_markov, "_improve", lambda model, rows, prior: read.append(rows.count()) or improve(model, rows, prior))
+    texts = spark.range(6000).select("id", F.concat_ws(" ", F.lit("word"), F.col("id") % 7).alias("text"))
+    hidden_markov.score_texts(texts, F.col("id") % 6 != 0, warm_up=2)
+    assert read == [5000] * 3
+
+
 def test_preferences(spark):
     """Made-up chat turns."""
     schema = "conv_id bigint, turn int, role string, text string"
