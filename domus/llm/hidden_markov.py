@@ -23,8 +23,8 @@ STATES = 8
 # Words with a symbol of their own, at most, and classes of rarer words.
 FREQUENT, CLASSES = 60_000, 4096
 _SPACE = r"[\x20\x09-\x0D]+"
-# Texts advance together, this many symbols at a time.
-_STEPS = 256
+# Texts that advance together, and symbols of theirs that are held at a time.
+_TEXTS, _SYMBOLS = 512, 1 << 18
 
 
 def _words(text: Column) -> Column:
@@ -48,61 +48,75 @@ class HiddenMarkov:
 
         With ``counts`` (start, transition and emission, one after the other), the
         expected uses of every parameter are added to it (Baum-Welch). The sequences
-        advance side by side, sorted by length, in blocks of steps.
+        advance side by side, sorted by length, in blocks of steps. The state at each
+        block's start is kept, so the way back needs only one block at a time.
         """
         out = np.zeros(len(symbols))
         order = sorted((i for i in range(len(symbols)) if len(symbols[i])), key=lambda i: -len(symbols[i]))
-        k = len(self.start)
-        for at in range(0, len(order), 256):
-            group = order[at : at + 256]
-            sizes = np.array([len(symbols[i]) for i in group])
-            state = np.tile(self.start, (len(group), 1))
-            for t0 in range(0, sizes[0], _STEPS):
+        for at in range(0, len(order), _TEXTS):
+            group = order[at : at + _TEXTS]
+            texts = [symbols[i] for i in group]
+            sizes = np.array([len(x) for x in texts])
+            state, t0, starts = np.tile(self.start, (len(group), 1)), 0, []
+            while t0 < sizes[0]:
                 live = int((sizes > t0).sum())
-                steps = min(_STEPS, sizes[0] - t0)
-                block = np.full((steps, live), -1, np.int64)
-                for j, i in enumerate(group[:live]):
-                    part = symbols[i][t0 : t0 + steps]
-                    block[: len(part), j] = part
-                alphas, likelihoods, entered = [], [], state[:live]
-                now = entered
-                for row in block:
-                    n = int((row >= 0).sum())  # longer texts come first
-                    joint = now[:n] * self.emission[row[:n]]
-                    total = joint.sum(axis=1)
-                    alpha = joint / total[:, None]
-                    likelihoods.append(total)
-                    alphas.append(alpha)
-                    out[group[:n]] += np.log(total)
-                    now = alpha @ self.transition
-                if counts is not None:
-                    self._expect(block, entered, alphas, likelihoods, counts, first=t0 == 0)
-                state = now
+                steps = min(max(1, _SYMBOLS // live), sizes[0] - t0)
+                starts.append((t0, steps, state[:live]))
+                passed = self._advance([x[t0 : t0 + steps] for x in texts[:live]], state)
+                _, _, text, _, _, totals, state = passed
+                out[group[:live]] += np.bincount(text, np.log(totals), minlength=live)
+                t0 += steps
+            if counts is not None:
+                ahead = np.empty((0, len(self.start)))
+                while starts:
+                    t0, steps, state = starts.pop()
+                    passed = passed or self._advance([x[t0 : t0 + steps] for x in texts[: len(state)]], state)
+                    ahead, passed = self._expect(passed, ahead, counts), None
+                counts[: len(self.start)] += self.start * ahead.sum(axis=0)
         return out
 
-    def _expect(self, block, entered, alphas, likelihoods, counts, first):
-        """Backward recursion over one block; what follows the block is taken as unknown."""
-        k = len(self.start)
+    def _advance(self, parts, state):
+        """Forward recursion over one block, from the distribution of states before it.
+
+        Returns the number of texts at each step; for every symbol, step by step, itself, its
+        text, its emissions, the states given all symbols so far and its likelihood given
+        those before; and the distribution after the block.
+        """
+        block = np.full((len(parts), len(parts[0])), -1, np.int32)  # longer texts come first
+        for row, part in zip(block, parts):
+            row[: len(part)] = part
+        there = block.T >= 0
+        widths, used, text = there.sum(axis=1).tolist(), block.T[there], np.nonzero(there)[1]
+        emitted = self.emission[used]
+        alphas, totals, ones, at = np.empty_like(emitted), np.empty(len(used)), np.ones(len(self.start)), 0
+        for n in widths:
+            joint = state[:n] * emitted[at : at + n]
+            total = np.matmul(joint, ones, out=totals[at : at + n])
+            alpha = np.divide(joint, total[:, None], out=alphas[at : at + n])
+            state = alpha @ self.transition
+            at += n
+        return widths, used, text, emitted, alphas, totals, state
+
+    def _expect(self, passed, ahead, counts):
+        """Backward recursion over one block. ``ahead`` holds, for texts that go on after it, how much likelier each state there makes the rest.
+
+        Returns the same for the block's own first step.
+        """
+        widths, used, _, emitted, alphas, totals, _ = passed
+        k, end = len(self.start), len(used)
         trans, emit = counts[k : k + k * k].reshape(k, k), counts[k + k * k :].reshape(-1, k)
-        beta = np.ones_like(alphas[-1])
-        used, weights = [], []
-        for t in range(len(alphas) - 1, -1, -1):
-            n = len(alphas[t])
-            if len(beta) < n:  # texts that end here
-                beta = np.concatenate([beta, np.ones((n - len(beta), k), beta.dtype)])
-            gamma = alphas[t] * beta
-            gamma /= gamma.sum(axis=1, keepdims=True)
-            used.append(block[t, :n])
-            weights.append(gamma)
-            ahead = self.emission[block[t, :n]] * beta / likelihoods[t][:, None]
-            if t:
-                trans += (alphas[t - 1][:n].T @ ahead) * self.transition
-                beta = ahead @ self.transition.T
-            elif first:
-                counts[:k] += gamma.sum(axis=0)
-        used, weights = np.concatenate(used), np.concatenate(weights)
-        for s in range(k):
-            emit[:, s] += np.bincount(used, weights[:, s], minlength=len(emit))
+        ratios, betas, back = emitted / totals[:, None], np.ones_like(alphas), np.ascontiguousarray(self.transition.T)
+        moves = np.zeros((k, k))
+        for n in reversed(widths):
+            at, on = end - n, len(ahead)  # the other texts end here
+            np.matmul(ahead, back, out=betas[at : at + on])
+            moves += alphas[at : at + on].T @ ahead
+            ahead = ratios[at:end] * betas[at:end]
+            end = at
+        trans += moves * self.transition
+        for s, weights in enumerate((alphas * betas).T):
+            emit[:, s] += np.bincount(used, weights, minlength=len(emit))
+        return ahead
 
 
 def _initial(symbol_counts: np.ndarray, states: int) -> HiddenMarkov:

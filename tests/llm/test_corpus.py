@@ -191,6 +191,33 @@ def test_forward_recursion_against_all_paths():
         assert np.isclose(got, np.log(total))
 
 
+@pytest.mark.parametrize("held", [None, 100])
+def test_expected_counts_of_long_texts(monkeypatch, held):
+    if held:
+        monkeypatch.setattr(hidden_markov, "_SYMBOLS", held)
+    rng = np.random.default_rng(2)
+    norm = lambda x, axis: x / x.sum(axis=axis, keepdims=True)
+    model = hidden_markov.HiddenMarkov(norm(rng.random(2), 0), norm(rng.random((2, 2)), 1), norm(rng.random((5, 2)), 0))
+    texts = [rng.integers(0, 5, n).astype(np.int32) for n in (600, 1, 257, 30, 600)]
+    emission = model.emission * 5  # cancels out, and keeps products of many from vanishing
+    start, moves, emitted = np.zeros(2), np.zeros((2, 2)), np.zeros((5, 2))
+    for text in texts:
+        before, after = [model.start * emission[text[0]]], [np.ones(2)]
+        for x in text[1:]:
+            before.append(before[-1] @ model.transition * emission[x])
+        for x in text[:0:-1]:
+            after.insert(0, model.transition @ (emission[x] * after[0]))
+        whole = before[-1].sum()
+        start += before[0] * after[0] / whole
+        for t, x in enumerate(text):
+            emitted[x] += before[t] * after[t] / whole
+            if t:
+                moves += np.outer(before[t - 1], emission[x] * after[t]) * model.transition / whole
+    got = np.zeros(2 + 4 + 10)
+    model.forward(texts, got)
+    assert np.allclose(got, np.concatenate([start, moves.ravel(), emitted.ravel()]))
+
+
 def test_text_likelihoods(docs, empty):
     scored = hidden_markov.score_texts(docs, F.col("doc_id") % 5 != 0, warm_up=3).toPandas()
     assert len(scored) == docs.count() and (scored.score < 0).all() and (scored.base_score < 0).all()
