@@ -154,7 +154,9 @@ def price_cuts(favorites: DataFrame, users: DataFrame, listings: DataFrame, hist
     The earlier price is the last one logged up to the favourite's time, of equal times
     the lowest ``id_precio``; the latest is that of the highest ``id_precio``. If either row is missing or
     has no price, there is no alert. Logged prices and favourites of a listing pass
-    once in order of time, so no favourite is paired with every logged price.
+    in order of time, so no favourite is paired with every logged price. Each hour passes
+    on its own, led by the last price of the hours before, so a listing that very
+    many users like is no single task's burden.
     """
     fans = users.filter(active() & F.col("recibir_emails")).select("id_usuario", "email")
     live = listings.filter(active()).select("id_vivienda")
@@ -169,8 +171,17 @@ def price_cuts(favorites: DataFrame, users: DataFrame, listings: DataFrame, hist
         .agg(F.min_by(price, "id_precio").alias("_logged"))
         .withColumn("_fan", F.lit(False))
     )
-    so_far = Window.partitionBy("id_vivienda").orderBy("_at", "_fan").rowsBetween(Window.unboundedPreceding, 0)
-    timeline = marked.unionByName(logged, allowMissingColumns=True)
+    hour = F.unix_date(F.to_date("_at")) * 24 + F.hour("_at")
+    timeline = marked.unionByName(logged, allowMissingColumns=True).withColumn("_hour", hour)
+    priced_at = F.when(F.col("_logged").isNotNull(), F.col("_at"))
+    hours = timeline.groupBy("id_vivienda", "_hour").agg(F.max_by("_logged", priced_at).alias("_last"))
+    earlier = Window.partitionBy("id_vivienda").orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
+    carried = hours.select(
+        "id_vivienda", "_hour", F.last("_last", ignorenulls=True).over(earlier).alias("_logged"), F.lit(False).alias("_fan")
+    )
+    # carried prices have no time and so come first
+    so_far = Window.partitionBy("id_vivienda", "_hour").orderBy("_at", "_fan").rowsBetween(Window.unboundedPreceding, 0)
+    timeline = timeline.unionByName(carried, allowMissingColumns=True)
     then = timeline.withColumn("price_then", F.last("_logged", ignorenulls=True).over(so_far)["price"]).filter("_fan")
     latest = history.groupBy("id_vivienda").agg(F.max_by("precio_pounds", "id_precio").alias("latest_price"))
     return (

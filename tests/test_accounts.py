@@ -208,3 +208,20 @@ def test_price_cut_takes_the_price_at_the_favourites_time(spark):
         (2L, timestamp_ntz'2024-02-02', 90d), (3L, timestamp_ntz'2024-01-02', 80d) t(id_precio, fecha_creacion, precio_pounds)""")
     got = price_cuts(favorites, users, listings, history).select("id_favorita", "price_then", "latest_price", "cut")
     assert sorted(map(tuple, got.collect())) == [(2, 100.0, 80.0, 20.0), (3, 90.0, 80.0, 10.0)]
+
+
+def test_price_cuts_split_a_popular_listing(spark):
+    from domus.operators.favorites import price_cuts
+
+    # Made up for the test: one listing, favourited every ten minutes, its price logged at 500, 400 and 300.
+    users = spark.sql("SELECT 1L id_usuario, 'a@example.org' email, true recibir_emails, cast(null AS timestamp_ntz) fecha_baja")
+    listings = spark.sql("SELECT 5L id_vivienda, cast(null AS timestamp_ntz) fecha_baja")
+    favorites = spark.sql("""SELECT id id_favorita, 1L id_usuario, 5L id_vivienda, cast(null AS timestamp_ntz) fecha_baja,
+        timestamp_ntz'2024-01-01' + make_dt_interval(0, 0, id * 10) fecha_creacion FROM range(600)""")
+    history = spark.sql("""SELECT *, 5L id_vivienda FROM VALUES (1L, timestamp_ntz'2024-01-01 00:30:00', 500d),
+        (2L, timestamp_ntz'2024-01-02 10:05:00', 400d), (3L, timestamp_ntz'2024-01-04', 300d) t(id_precio, fecha_creacion, precio_pounds)""")
+    found = price_cuts(favorites, users, listings, history)
+    assert {r.id_favorita: r.price_then for r in found.collect()} == {i: 500.0 if i < 205 else 400.0 for i in range(3, 432)}
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    windows = [line for line in plan.splitlines() if "Window [" in line and "_fan" in line]
+    assert windows and all("[id_vivienda#" in w and "_hour#" in w for w in windows)
