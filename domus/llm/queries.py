@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from domus.llm import decontamination, hidden_markov, languages, lines, near_duplicates, packing, passages, quality, toxicity
+from domus.llm import decontamination, hidden_markov, importance, languages, lines, merkle, near_duplicates, packing, passages
+from domus.llm import quality, token_counts, toxicity
+from domus.session import new_run_dir
 from domus.sources.tables import read_table
 
 
@@ -92,3 +94,35 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     documents = read_table(spark, folder, "documents").select("doc_id", "text")
     found = passages.remove_repeated_passages(documents, drop=["text"])
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def verified_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's proof of membership in the manifest, checked on a copy in which half the texts lost their line breaks."""
+    documents = read_table(spark, folder, "documents")
+    fields = ["doc_id", "source", "lang", "n_chars"]
+    tampered = F.crc32(F.col("doc_id").cast("string")) % 2 == 0
+    received = F.when(tampered, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    manifest = merkle.build_manifest(documents, merkle.row_digest(*fields, "text"), carry={"received": merkle.row_digest(*fields, received)})
+    root = F.lit(manifest.root)
+    return merkle.prove_leaves(manifest, "received").select(
+        F.col("key").alias("doc_id"), F.col("digest").alias("leaf"), "subroot", root.alias("root"),
+        "proof_sha256", "folded_root", (F.col("folded_root") == root).alias("verified"),
+    )
+
+
+def document_token_counts(spark: SparkSession, folder: str, tokenizer_dir: str | None = None, cache: str | None = None) -> DataFrame:
+    """Bytes and tokens of every document, and whether it has more than 4096 tokens.
+
+    ``tokenizer_dir`` holds ``piece_bpe_32k.model`` and defaults to the environment's TOKENIZER_DIR. Name a shared
+    folder as ``cache`` to keep the counts for later runs; by default each run starts its own.
+    """
+    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    documents = read_table(spark, folder, "documents").select("doc_id", "text")
+    counted = token_counts.count_tokens(documents, tokenizer, cache or new_run_dir(spark, "token-cache"))
+    return counted.withColumn("over_limit", F.col("n_tokens") > 4096)
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's likeness to the benchmark's wording, and the rank of the tenth drawn by it."""
+    documents = read_table(spark, folder, "documents").select("doc_id", "text")
+    return importance.draw_like_target(documents, read_table(spark, folder, "benchmark"), percent=10, seed=2024)
