@@ -93,8 +93,10 @@ def decimal_text(c: str | Column) -> Column:
 def json_fields(text: str | Column) -> Column:
     """The top-level keys of a text that is one JSON object from start to end, else null.
 
-    Read as the first of two array elements, an object with anything after it is an error.
+    Only a single value makes two array elements with a number after it and also with one before it:
+    with anything behind the object, one of the two arrays ends early or is an error.
     """
     c = F.col(text) if isinstance(text, str) else text
-    alone = F.json_array_length(F.concat(F.lit("["), c, F.lit(",0]"))) == 2
-    return F.when(alone, F.json_object_keys(c))
+    first = F.json_array_length(F.concat(F.lit("["), c, F.lit(",0]"))) == 2
+    last = F.json_array_length(F.concat(F.lit("[0,"), c, F.lit("]"))) == 2
+    return F.when(first & last, F.json_object_keys(c))

@@ -4,12 +4,14 @@ Each job reads the tables as last published under ``out_root``, or as stored in
 ``base`` before the first run, so that jobs given the same ``out_root`` build on each
 other. It writes every output, rejected inputs included, to a new folder and then
 publishes all of them at once: a reader never sees a half-written table, nor new
-listings without their history.
+listings without their history. If another job has published meanwhile, it fails
+instead of undoing that job's changes, and can be run again.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +29,13 @@ from domus.plans.accounts import retire_listings
 from domus.plans.common import api_calls, landed_batch
 from domus.plans.feeds import valid_price_changes
 from domus.sources.exports import numbered_lines, write_lines
-from domus.sources.tables import current_table, log_publication, publish_tables
+from domus.sources.tables import Update, log_publication
+
+
+def _publish(job: Update, tables: dict[str, DataFrame], added: Collection[str] = ()) -> dict[str, str]:
+    for name, table in tables.items():
+        job.write(name, table, added=name in added)
+    return job.publish()
 
 
 def merge_job(spark: SparkSession, base: str, out_root: str, now: str = S.DEFAULT_NOW) -> dict[str, str]:
@@ -36,81 +44,71 @@ def merge_job(spark: SparkSession, base: str, out_root: str, now: str = S.DEFAUL
     Listings and history come from one written copy of the classification.
     Merging the same batch again changes nothing.
     """
-    result = M.merge_listings(current_table(spark, base, out_root, S.LISTINGS), current_table(spark, base, out_root, S.HISTORY), landed_batch(spark, base), now)
-    return publish_tables(
-        {
-            S.LISTINGS: result.listings,
-            S.HISTORY: result.new_history,
-            "merge_report": result.report,
-            "merge_rejects": result.rejects,
-        },
-        out_root,
-        added=[S.HISTORY],
-    )
+    job = Update(spark, base, out_root)
+    result = M.merge_listings(job.table(S.LISTINGS), job.table(S.HISTORY), landed_batch(spark, base), now)
+    tables = {S.LISTINGS: result.listings, S.HISTORY: result.new_history, "merge_report": result.report, "merge_rejects": result.rejects}
+    return _publish(job, tables, added=[S.HISTORY])
 
 
 def user_requests_job(spark: SparkSession, base: str, out_root: str) -> dict[str, str]:
     """Apply the users API's calls: the new users table and the rejected calls with a reason."""
-    out = U.apply_user_calls(current_table(spark, base, out_root, S.USERS), api_calls(spark, base))
-    return publish_tables({S.USERS: out.users, "user_call_rejects": out.rejects}, out_root)
+    job = Update(spark, base, out_root)
+    out = U.apply_user_calls(job.table(S.USERS), api_calls(spark, base))
+    return _publish(job, {S.USERS: out.users, "user_call_rejects": out.rejects})
 
 
 def favorite_requests_job(spark: SparkSession, base: str, out_root: str) -> dict[str, str]:
     """Apply the favourites API's calls: the new favourites table and the rejected adds."""
-    out = FV.apply_favorite_calls(current_table(spark, base, out_root, S.FAVORITES), current_table(spark, base, out_root, S.USERS), current_table(spark, base, out_root, S.LISTINGS), api_calls(spark, base))
-    return publish_tables({S.FAVORITES: out.favorites, "favorite_call_rejects": out.rejects}, out_root)
+    job = Update(spark, base, out_root)
+    out = FV.apply_favorite_calls(job.table(S.FAVORITES), job.table(S.USERS), job.table(S.LISTINGS), api_calls(spark, base))
+    return _publish(job, {S.FAVORITES: out.favorites, "favorite_call_rejects": out.rejects})
 
 
 def retire_listings_job(spark: SparkSession, base: str, out_root: str) -> dict[str, str]:
     """Soft-delete the listings named by delete-property calls: the new listings table."""
-    table, _hits = retire_listings(current_table(spark, base, out_root, S.LISTINGS), A.calls(api_calls(spark, base), "DELETE", "/property"))
-    return publish_tables({S.LISTINGS: table}, out_root)
+    job = Update(spark, base, out_root)
+    table, _hits = retire_listings(job.table(S.LISTINGS), A.calls(api_calls(spark, base), "DELETE", "/property"))
+    return _publish(job, {S.LISTINGS: table})
 
 
 def set_prices_job(spark: SparkSession, base: str, out_root: str) -> dict[str, str]:
     """Set listing prices from the price feed: the new listings table (unit prices untouched)."""
-    table, _changed = MT.set_prices(current_table(spark, base, out_root, S.LISTINGS), valid_price_changes(spark, base))
-    return publish_tables({S.LISTINGS: table}, out_root)
+    job = Update(spark, base, out_root)
+    table, _changed = MT.set_prices(job.table(S.LISTINGS), valid_price_changes(spark, base))
+    return _publish(job, {S.LISTINGS: table})
 
 
 def purge_listings_job(spark: SparkSession, base: str, out_root: str) -> dict[str, str]:
     """Hard-delete retired listings with their history and favourites; the three tables together."""
-    out = MT.purge(current_table(spark, base, out_root, S.LISTINGS), "id_vivienda", ~active(), {S.HISTORY: current_table(spark, base, out_root, S.HISTORY), S.FAVORITES: current_table(spark, base, out_root, S.FAVORITES)})
-    return publish_tables(
-        {S.LISTINGS: out["__parent__"], S.HISTORY: out[S.HISTORY], S.FAVORITES: out[S.FAVORITES]},
-        out_root,
-    )
+    job = Update(spark, base, out_root)
+    children = {S.HISTORY: job.table(S.HISTORY), S.FAVORITES: job.table(S.FAVORITES)}
+    out = MT.purge(job.table(S.LISTINGS), "id_vivienda", ~active(), children)
+    return _publish(job, {S.LISTINGS: out["__parent__"], S.HISTORY: out[S.HISTORY], S.FAVORITES: out[S.FAVORITES]})
 
 
 def purge_users_job(spark: SparkSession, base: str, out_root: str) -> dict[str, str]:
     """Hard-delete retired users with their favourites; both tables together."""
-    out = MT.purge(current_table(spark, base, out_root, S.USERS), "id_usuario", ~active(), {S.FAVORITES: current_table(spark, base, out_root, S.FAVORITES)})
-    return publish_tables({S.USERS: out["__parent__"], S.FAVORITES: out[S.FAVORITES]}, out_root)
+    job = Update(spark, base, out_root)
+    out = MT.purge(job.table(S.USERS), "id_usuario", ~active(), {S.FAVORITES: job.table(S.FAVORITES)})
+    return _publish(job, {S.USERS: out["__parent__"], S.FAVORITES: out[S.FAVORITES]})
 
 
 def rekey_job(spark: SparkSession, base: str, out_root: str) -> dict[str, str]:
     """Renumber listing ids densely and write the three re-keyed tables together."""
-    lst = current_table(spark, base, out_root, S.LISTINGS)
-    mapping = MT.rekey_mapping(lst)
-    return publish_tables(
-        {
-            S.LISTINGS: MT.rekey(lst, "id_vivienda", mapping),
-            S.HISTORY: MT.rekey(current_table(spark, base, out_root, S.HISTORY), "id_precio", mapping),
-            S.FAVORITES: MT.rekey(current_table(spark, base, out_root, S.FAVORITES), "id_favorita", mapping),
-        },
-        out_root,
-    )
+    job = Update(spark, base, out_root)
+    before = {name: job.table(name) for name in (S.LISTINGS, S.HISTORY, S.FAVORITES)}
+    mapping = MT.rekey_mapping(before[S.LISTINGS])
+    keys = {S.LISTINGS: "id_vivienda", S.HISTORY: "id_precio", S.FAVORITES: "id_favorita"}
+    return _publish(job, {name: MT.rekey(table, keys[name], mapping) for name, table in before.items()})
 
 
 def reconcile_job(spark: SparkSession, base: str, out_root: str) -> dict[str, str]:
     """Change capture by comparison: history rows appended, events announced, unit prices refreshed."""
-    out = H.reconcile_prices(current_table(spark, base, out_root, S.LISTINGS), current_table(spark, base, out_root, S.HISTORY))
+    job = Update(spark, base, out_root)
+    out = H.reconcile_prices(job.table(S.LISTINGS), job.table(S.HISTORY))
     events = out.events.select("msg_key", F.to_json(F.struct("id_precio", "id_vivienda", "precio_pounds", "precio_metro_cuadrado", F.col("event_time").alias("timestamp"))).alias("value"))
-    return publish_tables(
-        {S.LISTINGS: out.listings, S.HISTORY: out.new_history, "price_event_messages": events},
-        out_root,
-        added=[S.HISTORY],
-    )
+    tables = {S.LISTINGS: out.listings, S.HISTORY: out.new_history, "price_event_messages": events}
+    return _publish(job, tables, added=[S.HISTORY])
 
 
 def export_job(spark: SparkSession, base: str, out_root: str, style: str = "sql") -> str:

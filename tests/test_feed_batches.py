@@ -39,9 +39,9 @@ def test_restart_after_a_broken_first_write(spark, sf_dir):
 
 
 def test_text_after_an_object_is_not_json(spark):
-    texts = ['{"a":1}', ' {"a":{"b":2}} ', "{}", '{"a":1} x', '{"a":1}}', '{"a":1},{"b":2}', '{"a":1}]{}', "[1]", "", None]
+    texts = ['{"a":1}', ' {"a":{"b":2}} ', "{}", '{"a":1} x', '{"a":1}}', '{"a":1},{"b":2}', '{"a":1}]{}', "[1]", "", '{"a":1},5]', '{"a":1},5] x', '{"a":1},0],[0', None]
     got = spark.createDataFrame([(t,) for t in texts], "t string").select(json_fields("t")).collect()
-    assert [r[0] for r in got] == [["a"], ["a"], [], *[None] * 7]
+    assert [r[0] for r in got] == [["a"], ["a"], [], *[None] * 10]
 
 
 def test_extreme_age_has_no_year(spark):
