@@ -23,10 +23,11 @@ from domus.operators import favorites as FV
 from domus.operators import history as H
 from domus.operators import maintain as MT
 from domus.operators import merge as M
+from domus.operators.homes import FeedMerge
 from domus.operators.messages import encode_text, encode_typed
 from domus.operators import users as U
 from domus.plans.accounts import retire_listings
-from domus.plans.common import api_calls, landed_batch
+from domus.plans.common import api_calls, landed_batch, table
 from domus.plans.feeds import valid_price_changes
 from domus.sources.exports import numbered_lines, write_lines
 from domus.sources.tables import Update, log_publication
@@ -50,6 +51,14 @@ def merge_job(spark: SparkSession, base: str, out_root: str, now: str = S.DEFAUL
     return _publish(job, tables, added=[S.HISTORY])
 
 
+def merge_feed_job(spark: SparkSession, base: str, out_root: str) -> dict[str, str]:
+    """Merge the listing feed by recognising known homes: listings, history rows, report and rejected messages."""
+    job = Update(spark, base, out_root)
+    merge = FeedMerge(table(spark, base, S.LISTING_MESSAGES), job.table(S.LISTINGS), job.table(S.HISTORY))
+    tables = {S.LISTINGS: merge.listings, S.HISTORY: merge.new_history, "feed_report": merge.report, "feed_rejects": merge.rejects}
+    return _publish(job, tables, added=[S.HISTORY])
+
+
 def user_requests_job(spark: SparkSession, base: str, out_root: str) -> dict[str, str]:
     """Apply the users API's calls: the new users table and the rejected calls with a reason."""
     job = Update(spark, base, out_root)
