@@ -23,6 +23,7 @@ from domus.operators import favorites as FV
 from domus.operators import history as H
 from domus.operators import maintain as MT
 from domus.operators import merge as M
+from domus.operators.estimates import estimate_errors, estimate_prices
 from domus.operators.homes import FeedMerge
 from domus.operators.messages import encode_text, encode_typed
 from domus.operators import users as U
@@ -120,6 +121,14 @@ def reconcile_job(spark: SparkSession, base: str, out_root: str) -> dict[str, st
     return _publish(job, tables, added=[S.HISTORY])
 
 
+def estimate_prices_job(spark: SparkSession, base: str, out_root: str) -> dict[str, str]:
+    """Estimate all active listings' prices; the second table sets the mean error beside that of the median price."""
+    job = Update(spark, base, out_root)
+    estimates = job.write("price_estimates", estimate_prices(job.table(S.LISTINGS)))
+    job.write("price_estimate_errors", estimate_errors(estimates))
+    return job.publish()
+
+
 def export_job(spark: SparkSession, base: str, out_root: str, style: str = "sql") -> str:
     """Write the cleaned landed lines as SQL value tuples (``sql``) or quoted text tuples, in order."""
     batch = landed_batch(spark, base)
