@@ -52,7 +52,7 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Expected severity of every document, learned from a sample of the labelled ones."""
     documents = read_table(spark, folder, "documents").select("doc_id", "text")
     labels = read_table(spark, folder, "labels").select("doc_id", "toxic")
-    model = toxicity.fit_severity(documents.join(labels, "doc_id"))
+    model = toxicity.fit_severity(toxicity.labelled_sample(documents, labels))
     return toxicity.score_toxicity(documents, model, drop=["text"])
 
 

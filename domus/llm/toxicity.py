@@ -14,9 +14,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from domus.llm.batches import append_columns, lower_words
-
+from domus.operators.keys import stage
 
 _STEM = 6
+# Labelled texts that a model learns from: about so many, whatever the number of labels.
+MAX_DOCUMENTS = 12_000
 
 
 def features(text: str | None) -> set[bytes]:
@@ -38,6 +40,17 @@ class SeverityModel:
         return _sigmoid(score - self.thresholds)
 
 
+def labelled_sample(documents: DataFrame, labels: DataFrame, max_documents: int = MAX_DOCUMENTS) -> DataFrame:
+    """(text, toxic) of a seeded random sample of about ``max_documents`` labelled documents.
+
+    The sample is drawn from ``labels`` (doc_id, toxic), so only its ids, bounded in number, meet the texts,
+    and no text is shuffled. Labels without an id or value are left out.
+    """
+    known = labels.select("doc_id", "toxic").filter("doc_id is not null and toxic is not null")
+    sample = stage(known.sample(min(1.0, max_documents / max(1, known.count())), seed=5), "label-sample")
+    return stage(documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("text", "toxic"), "labelled-texts")
+
+
 def _sigmoid(x):
     return 1 / (1 + np.exp(-np.clip(x, -40, 40)))
 
@@ -68,7 +81,7 @@ def severity_grades(toxic: np.ndarray, rows: np.ndarray, columns: np.ndarray, n_
 
 def fit_severity(
     labelled: DataFrame,
-    max_documents: int = 12000,
+    max_documents: int = MAX_DOCUMENTS,
     min_documents: int = 4,
     penalty: float = 0.02,
     steps: int = 600,
