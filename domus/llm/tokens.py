@@ -13,32 +13,42 @@ from tokenizers import Tokenizer
 _INNER_SPACE = re.compile(r"\s (?:\s|\Z)")
 
 
+# A space behind another character than white space: no token reaches across its left side.
+_WORD_START = re.compile(r"(?<!\s) ")
+
+
 class TextTokenizer:
     """Ids of whole texts under a byte-level BPE tokenizer that splits words before their space.
 
     Such a tokenizer gives a word the same ids wherever it stands, so each distinct
-    word is encoded once, together with other new ones, and then looked up. Texts with
-    runs of spaces are encoded as they are. The result always equals ``Tokenizer.encode``.
+    word is encoded once, together with other new ones, and then looked up. A run of white
+    space belongs to the words beside it. The result always equals ``Tokenizer.encode``.
     """
 
     def __init__(self, definition: str, max_words: int = 800_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer, self.max_words = Tokenizer.from_str(definition), max_words
         self.words: dict[str, bytes] = {}
+        self.first_words: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _known(self, known: dict[str, bytes], wanted: set[str], before: str) -> dict[str, bytes]:
+        """``known`` with the ids of all ``wanted`` words, each with ``before`` in front."""
+        unseen = wanted.difference(known)
+        if len(known) + len(unseen) > self.max_words:
+            known.clear()
+            unseen = wanted
+        known.update(zip(unseen, self._encode([before + w for w in unseen])))
+        return known
+
     def ids(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit bytes; none for a null."""
-        plain = [t.split(" ") if t and not _INNER_SPACE.search(t) else None for t in texts]
-        unseen = set().union(*[p[1:] for p in plain if p]).difference(self.words)
-        if len(self.words) + len(unseen) > self.max_words:
-            self.words.clear()
-            unseen = set().union(*[p[1:] for p in plain if p])
-        self.words.update(zip(unseen, self._encode([" " + w for w in unseen])))
-        starts = self._encode([p[0] if p else t or "" for p, t in zip(plain, texts)])
-        return [b"".join([first, *map(self.words.__getitem__, p[1:])]) if p else first for first, p in zip(starts, plain)]
+        parts = [_WORD_START.split(t) if _INNER_SPACE.search(t) else t.split(" ") for t in (t or "" for t in texts)]
+        words = self._known(self.words, set().union(*[p[1:] for p in parts]), " ")
+        firsts = self._known(self.first_words, {p[0] for p in parts}, "")
+        return [b"".join([firsts[p[0]], *map(words.__getitem__, p[1:])]) for p in parts]
 
 
 @lru_cache(maxsize=1)
