@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from domus.llm.batches import without
 from domus.llm.totals import classes_of
 from domus.operators.keys import stage
 
@@ -140,13 +139,21 @@ def repeated_lines(documents: DataFrame, max_edits: int = MAX_EDITS, min_chars:
     return members.filter("doc_id != first_doc or at != first_at").select("doc_id", "at", "class_id", "n_links")
 
 
-def drop_repeated_lines(documents: DataFrame, max_edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
-    """``documents`` without the lines that :func:`repeated_lines` reports; all columns and rows stay.
+def drop_repeated_lines(
+    documents: DataFrame, max_edits: int = MAX_EDITS, min_chars: int = MIN_CHARS, least_left: float = 0.0
+) -> DataFrame:
+    """``documents`` without the lines that :func:`repeated_lines` reports; all columns stay.
 
-    A text that repeats others throughout becomes empty.
+    A text that repeats others throughout becomes empty. With ``least_left`` above 0, a row goes if
+    less than this share of its characters is left: it was a near copy, and its few odd lines make no text. Lines that a
+    text repeats itself count once for the share. All other rows stay, null texts included.
     """
-    gone = repeated_lines(documents, max_edits, min_chars).groupBy("doc_id").agg(F.collect_set("at").alias("_gone"))
-    joined = without(documents, ["_gone"]).join(gone, "doc_id", "left")
-    rest = F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("_gone", i))
-    joined = joined.withColumn("text", F.when(F.col("_gone").isNull(), F.col("text")).otherwise(F.array_join(rest, "\n")))
-    return joined.select(*[joined[f"`{c}`"] for c in documents.columns])
+    gone = repeated_lines(documents, max_edits, min_chars).groupBy("doc_id").agg(F.collect_set("at").alias("gone"))
+    joined = documents.select("doc_id", F.struct("*").alias("row")).join(gone, "doc_id", "left")
+    lines = F.split("row.text", "\n")
+    rest = F.array_join(F.filter(lines, lambda _, i: ~F.array_contains("gone", i)), "\n")
+    joined = joined.withColumn("rest", F.when(F.col("gone").isNull(), F.col("row.text")).otherwise(rest))
+    if least_left > 0:
+        own = F.length(F.array_join(F.array_distinct(lines), "\n"))
+        joined = joined.filter(F.col("gone").isNull() | (F.length("rest") >= own * least_left))
+    return joined.select(*[F.col("rest" if c.lower() == "text" else f"row.`{c}`").alias(c) for c in documents.columns])

@@ -124,6 +124,8 @@ def test_repeated_lines(spark, empty):
     assert found == {(2, 0), (2, 1), (3, 0), (5, 0), (5, 1)}
     rest = {r.doc_id: r.text for r in lines.drop_repeated_lines(docs).collect()}
     assert rest[1] == rows[0][1] and rest[2] == "" and rest[4] is None and rest[5] == ""
+    left = {r.doc_id: r._gone for r in lines.drop_repeated_lines(docs.withColumn("_gone", F.lit(7)), least_left=0.3).collect()}
+    assert left == dict.fromkeys([1, 3, 4, 6], 7)
     assert lines.repeated_lines(empty).isEmpty()
 
 
@@ -172,6 +174,10 @@ def test_toxicity_on_held_out_texts(spark, empty):
     found = toxicity.score_toxicity(data.filter("doc_id >= 400").withColumnRenamed("toxic", "label"), model).toPandas()
     assert (found.toxic == (found.label > 0)).mean() > 0.97
     assert found[found.doc_id % 3 == 2].severity.mean() > found[found.doc_id % 3 == 1].severity.mean() + 0.2
+    labels = spark.createDataFrame([(i, i % 2) for i in range(900)] + [(None, 1), (5, None)], "doc_id bigint, toxic int")
+    sample = toxicity.labelled_sample(data.drop("toxic"), labels, max_documents=300).collect()
+    assert 120 < len(sample) < 280 and {(r.text, r.toxic) for r in sample} <= {(text, i % 2) for i, text, _ in rows}
+    assert toxicity.labelled_sample(empty, labels).isEmpty()
     nothing = toxicity.fit_severity(empty.withColumn("toxic", F.lit(1)))
     assert toxicity.score_toxicity(data, nothing).filter("toxic").isEmpty()
 
@@ -251,5 +257,10 @@ def test_preferences(spark):
 def test_pipeline_keeps_one_of_each(spark, docs, tmp_path):
     docs.write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([(1, docs.filter("doc_id = 9").first().text)], "item_id bigint, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
-    kept = {r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).select("doc_id").collect()}
-    assert kept == {*range(60), 105} - {9}
+    rng = random.Random(9)
+    lines_of = [words(rng, 15) for _ in range(10)]
+    copied = [(200, "\n".join(lines_of)), (201, "\n".join([*lines_of[:9], words(rng, 15)]))]  # nine of ten lines are copies
+    spark.createDataFrame([(i, t, "xx", "h1", 1) for i, t in copied], SCHEMA).write.mode("append").parquet(f"{tmp_path}/documents.parquet")
+    kept = corpus_pipeline.run(spark, str(tmp_path)).select("doc_id", "piece").collect()
+    assert {r.doc_id for r in kept} == {*range(60), 105, 200} - {9}
+    assert len(kept) == len(set(kept))  # a row that occurs three times is packed once
