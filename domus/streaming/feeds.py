@@ -16,6 +16,8 @@ layout: ``msg_partition, msg_offset, msg_timestamp, msg_key, payload``.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,6 +29,7 @@ from domus.operators import messages as MS
 from domus.operators.joins import join_small
 from domus.operators.keys import assign_ids
 from domus.sources.tables import path_exists
+from domus.streaming import offsets as O
 
 MESSAGE_SCHEMA = T.StructType(
     [
@@ -71,21 +74,33 @@ def _batch_dir(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/batch={batch_id}"
 
 
-def _previous_batches(spark: SparkSession, root: str, batch_id: int) -> DataFrame | None:
+def _stored_before(spark: SparkSession, root: str, batch_id: int) -> DataFrame:
     """Keys and ids written by earlier batches; the declared schema also reads a folder whose first write broke off."""
     if not path_exists(spark, root):
-        return None
+        return spark.createDataFrame([], SEEN_SCHEMA)
     return spark.read.schema(SEEN_SCHEMA).parquet(root).filter(F.col("batch") < batch_id)
 
 
-def _without_seen(batch: DataFrame, before: list[DataFrame | None]) -> DataFrame:
-    """Each message once, without those of earlier batches; only keys in the batch's offset range are read."""
-    batch = batch.dropDuplicates(MS.MESSAGE_KEY)
-    low, high = batch.agg(F.min("msg_offset"), F.max("msg_offset")).first()
-    for seen in before:
-        if seen is not None and low is not None:
-            batch = batch.join(seen.filter(F.col("msg_offset").between(low, high)).select(*MS.MESSAGE_KEY), MS.MESSAGE_KEY, "left_anti")
-    return batch
+def _taken_before(spark: SparkSession, out_root: str, batch_id: int, stores: list[str]) -> DataFrame:
+    """Offset ranges and last id as the batch before left them.
+
+    Where it left none (a job begun before they were kept), they are worked out once from
+    all that earlier batches wrote to ``stores``.
+    """
+    left = _batch_dir(f"{out_root}/taken", batch_id - 1)
+    if batch_id == 0:
+        return O.nothing_taken(spark)
+    if path_exists(spark, left):
+        return spark.read.schema(O.TAKEN_SCHEMA).parquet(left)
+    stored = reduce(DataFrame.union, [_stored_before(spark, f"{out_root}/{s}", batch_id) for s in stores])
+    ranges = O.merge_ranges(O.offset_ranges(stored)).withColumn("last_id", F.lit(None).cast("bigint"))
+    ids = stored.agg(F.max("id_vivienda").alias("last_id")).select(*[F.lit(None).alias(c) for c in ranges.columns[:3]], "last_id")
+    return ranges.union(ids)
+
+
+def _new_messages(batch: DataFrame, taken: DataFrame) -> DataFrame:
+    """Each message once, without those of earlier batches."""
+    return O.outside_ranges(batch.dropDuplicates(MS.MESSAGE_KEY), taken.filter("first IS NOT NULL"))
 
 
 # --------------------------------------------------------------------------- listing feed
@@ -101,7 +116,8 @@ def ingest_listing_messages(
     """Coerce listing messages and append each valid one, once, as a listing row.
 
     Copies (same partition and offset) are recognised however late they come, by the
-    keys already stored or rejected. Valid rows go to ``out_root/rows`` with
+    offset ranges taken so far (``out_root/taken``), so a micro-batch costs the same however
+    many came before it. Valid rows go to ``out_root/rows`` with
     new ids from ``start_id`` on (ids continue across batches), invalid ones to
     ``out_root/rejects`` with their reason. Rows carry no code and write no history.
     """
@@ -116,10 +132,10 @@ def listing_batch_writer(out_root: str, start_id: int = 1):
 
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        before = _previous_batches(spark, rows_root, batch_id)
-        decoded = MS.decode_listing_messages(_without_seen(batch, [before, _previous_batches(spark, rejects_root, batch_id)]))
+        taken = _taken_before(spark, out_root, batch_id, ["rows", "rejects"])
+        decoded = MS.decode_listing_messages(_new_messages(batch, taken))
         valid = MS.listing_rows_from_messages(decoded)
-        top = None if before is None else before.agg(F.max("id_vivienda")).first()[0]
+        top = taken.agg(F.max("last_id")).first()[0]
         first = start_id if top is None else int(top) + 1
         with_ids = assign_ids(valid, MS.MESSAGE_KEY, id_col="id_vivienda", start=first)
         with_ids.select(
@@ -129,6 +145,8 @@ def listing_batch_writer(out_root: str, start_id: int = 1):
         decoded.filter(F.col("reason").isNotNull()).select(*MS.MESSAGE_KEY, "reason", "payload").write.mode(
             "overwrite"
         ).parquet(_batch_dir(rejects_root, batch_id))
+        given = spark.read.parquet(_batch_dir(rows_root, batch_id)).agg(F.max("id_vivienda")).first()[0]
+        O.write_taken(taken, batch, top if given is None else given, _batch_dir(f"{out_root}/taken", batch_id))
 
     return run
 
@@ -187,12 +205,14 @@ def applied_batch_writer(out_root: str):
 
 def price_event_rejects_stream(feed: DataFrame, out_root: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Invalid price events, each once, to ``out_root/rejects`` (replay-safe per batch)."""
-    decoded = MS.decode_price_events(feed).filter(~F.col("valid"))
+    decoded = MS.decode_price_events(feed).select(*MS.MESSAGE_KEY, "valid")
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        root = f"{out_root}/rejects"
-        new = _without_seen(batch, [_previous_batches(batch.sparkSession, root, batch_id)])
-        new.select(*MS.MESSAGE_KEY, F.lit("invalid").alias("reason")).write.mode("overwrite").parquet(_batch_dir(root, batch_id))
+        taken = _taken_before(batch.sparkSession, out_root, batch_id, ["rejects"])
+        new = _new_messages(batch, taken).filter(~F.col("valid"))
+        new.select(*MS.MESSAGE_KEY, F.lit("invalid").alias("reason")).write.mode("overwrite").parquet(_batch_dir(f"{out_root}/rejects", batch_id))
+        # valid events count as taken too, which keeps the ranges few
+        O.write_taken(taken, batch, None, _batch_dir(f"{out_root}/taken", batch_id))
 
     return (
         decoded.writeStream.foreachBatch(run)
