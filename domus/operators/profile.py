@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from domus.operators.keys import assign_ids
+from domus.operators.quantiles import exact_quantiles
 
 
 def _missing(df: DataFrame, c: str) -> Column:
@@ -95,48 +95,12 @@ def numeric_summary(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Count, mean, sample deviation, min, interpolated quartiles and max per column.
 
     Quartile ``p`` is the value at 0-based position ``p·(count−1)`` in ascending
-    order, interpolated between neighbours. Positions come from one global,
-    range-partitioned ranking of all (column, value) pairs; the few rows at the
-    wanted positions are then picked out, so no task ever holds a whole column.
+    order, interpolated between neighbours. Equal values are counted first, and only the
+    value ranges that hold a quartile are put in order (:func:`exact_quantiles`).
     """
-    long = _stack(df.select(*cols), cols, cast="double").filter(F.col("value").isNotNull())
-    long = long.withColumn("_tie", F.monotonically_increasing_id())
-    ranked = assign_ids(long, ["column_name", "value", "_tie"], id_col="_pos", start=0)
-    stats = _moments(df, cols)
-    firsts = ranked.groupBy("column_name").agg(F.min("_pos").alias("_first"))
-    # The wanted positions: per column and quartile, the floor and ceiling neighbours.
-    wanted = (
-        stats.select("column_name", "count")
-        .join(firsts, "column_name")
-        .withColumn("p", F.explode(F.array(*[F.lit(p) for p in QUARTILES])))
-        .select(
-            "column_name",
-            "p",
-            (F.col("p") * (F.col("count") - 1)).alias("_exact"),
-            "_first",
-        )
-        .withColumn("_lo", F.col("_first") + F.floor("_exact"))
-        .withColumn("_hi", F.col("_first") + F.ceil("_exact"))
-    )
-    lo = ranked.select(F.col("_pos").alias("_lo"), F.col("value").alias("_vlo"))
-    hi = ranked.select(F.col("_pos").alias("_hi"), F.col("value").alias("_vhi"))
-    quart = (
-        wanted.join(lo, "_lo")
-        .join(hi, "_hi")
-        .select(
-            "column_name",
-            "p",
-            (F.col("_vlo") + (F.col("_vhi") - F.col("_vlo")) * (F.col("_exact") - F.floor("_exact"))).alias("q"),
-        )
-        .groupBy("column_name")
-        .pivot("p", list(QUARTILES))
-        .agg(F.first("q"))
-    )
-    quart = quart.select(
-        "column_name",
-        *[F.col(f"`{p}`").alias(n) for p, n in zip(QUARTILES, ("q25", "q50", "q75"))],
-    )
-    return stats.join(quart, "column_name", "left").select(
+    long = _stack(df.select(*cols), cols, cast="double")
+    quartiles = exact_quantiles(long, ["column_name"], "value", dict(zip(("q25", "q50", "q75"), QUARTILES)))
+    return _moments(df, cols).join(quartiles, "column_name", "left").select(
         "column_name", "count", "mean", "std", "min", "q25", "q50", "q75", "max"
     )
 
