@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from domus.functions import uuid_from_key
@@ -114,6 +114,26 @@ def stage(df: DataFrame, job: str = "staged") -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+class WorkingCopies:
+    """Staged tables that a job needs only for a while, and deletes once a later one is written.
+
+    It deletes only folders that it made itself.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self.spark, self.folders = spark, {}
+
+    def write(self, name: str, df: DataFrame) -> DataFrame:
+        """Stage ``df`` as :func:`stage` does, under a name that hasn't been used yet."""
+        self.folders[name] = new_run_dir(self.spark, name)
+        df.write.parquet(self.folders[name])
+        return self.spark.read.schema(df.schema).parquet(self.folders[name])
+
+    def delete(self, name: str) -> None:
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.folders.pop(name))
+        path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def next_id(df: DataFrame, id_col: str) -> int:
     """One above the largest id of a table, retired rows included; 1 for an empty table.
 
