@@ -4,7 +4,8 @@ Passages are compared by 64-bit hashes of ever longer strings. Each window of th
 threshold's length is represented by a shorter string inside it, its core, which follows
 from the window's own bytes, so that equal windows have equal cores. Windows with a core
 that nobody else has are unique and leave at once. Runs of windows with one core are then
-compared as a whole, and only the rest window by window.
+compared as a whole. What is left is cut into shorter runs with longer cores and compared
+again, and only the rest window by window.
 """
 
 from __future__ import annotations
@@ -18,10 +19,12 @@ from pyspark.sql import functions as F
 
 from domus.llm.batches import append_columns, without
 from domus.llm.near_duplicates import _mix
-from domus.operators.keys import stage
+from domus.operators.keys import WorkingCopies
 
 LENGTH = 400
 _GRAM = 48
+# Windows in a run of the second comparison.
+_SHORT_RUN = 12
 # Windows looked at together; a longer text is taken in overlapping parts.
 _PART = 1 << 19
 _BASE = 0x9E3779B97F4A7C15
@@ -54,8 +57,8 @@ def _parts(text: bytes, length: int):
         yield at, np.frombuffer(text, np.uint8)[at : at + _PART + length - 1]
 
 
-def _runs(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """(first, last, core, whole): runs of windows with the same core.
+def _runs(data: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+    """(first, last, at, core, whole): runs of windows with the same core, which starts ``at``.
 
     A window's core begins a whole number of steps before its least gram, at or after
     the window's start, and is a step shorter than the window. ``core`` and ``whole`` are
@@ -80,7 +83,24 @@ def _runs(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.nda
     first = np.flatnonzero(np.diff(cores, prepend=-1))
     last = np.append(first[1:], n) - 1
     core = cores[first]
-    return first, last, hashes.of(core, core + length - step), hashes.of(first, last + length)
+    return first, last, core, hashes.of(core, core + length - step), hashes.of(first, last + length)
+
+
+def _shorter_runs(data: np.ndarray, length: int, first: np.ndarray, last: np.ndarray, at: np.ndarray, most: int) -> tuple[np.ndarray, ...]:
+    """The given runs cut into runs of at most ``most`` windows, in the same form.
+
+    They are cut at whole steps from the core, so that equal windows fall into runs with equal cores.
+    A single window keeps the core it had: two windows are then only the same if both agree.
+    """
+    sizes = last - first + 1
+    run = np.repeat(np.arange(len(first)), sizes)
+    starts = np.arange(len(run)) - np.repeat(np.cumsum(sizes) - sizes, sizes) + first[run]
+    steps = (at[run] - starts) // most
+    new = np.flatnonzero((np.diff(run, prepend=-1) != 0) | (np.diff(steps, prepend=-1) != 0))
+    first, last, at = starts[new], starts[np.append(new[1:], len(run)) - 1], at[run[new]]
+    hashes = _Hashes(data)
+    core, size = (at, length - length // 3) if most == 1 else (at - steps[new] * most, length - most + 1)
+    return first, last, at, hashes.of(core, core + size), hashes.of(first, last + length)
 
 
 def _rows(df: DataFrame, schema: str, per_text) -> DataFrame:
@@ -100,40 +120,62 @@ def _rows(df: DataFrame, schema: str, per_text) -> DataFrame:
     return df.mapInArrow(run, schema)
 
 
+_RUN = "key bigint, first bigint, last bigint, at bigint, core bigint, whole bigint"
+
+
 def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     """(key, start, end): byte spans of ``texts`` (key, text) made of strings of ``length`` that also start elsewhere."""
+    copies = WorkingCopies(texts.sparkSession)
 
     def runs_of(text):
-        for at, data in _parts(text, length):
-            first, last, core, whole = _runs(data, length)
-            yield first + at, last + at, core, whole
-
-    runs = stage(_rows(texts, "key bigint, first bigint, last bigint, core bigint, whole bigint", runs_of), "runs")
-    wholes = stage(runs.groupBy("core", "whole").agg(F.count(F.lit(1)).alias("n"), F.min("key").alias("owner")), "wholes")
-    # a core whose runs aren't all copies of each other needs a closer look
-    shared = wholes.groupBy("core").agg(F.sum("n").alias("all"), F.min("n").alias("least")).filter("all > 1")
-    shared = wholes.join(shared.select("core", (F.col("least") == 1).alias("mixed")), "core").select("whole", "n", "owner", "mixed")
-    runs = stage(runs.select("key", "first", "last", "whole").join(shared, "whole"), "shared-runs")
-    certain = runs.filter("n > 1").select("key", F.col("first").alias("start"), (F.col("last") + length).alias("end"))
+        for offset, data in _parts(text, length):
+            first, last, at, core, whole = _runs(data, length)
+            yield first + offset, last + offset, at + offset, core, whole
+
+    def shorter(most):
+        def runs_of(text, runs):
+            runs = np.array(runs, np.int64).reshape(-1, 3)
+            for offset, data in _parts(text, length):
+                inside = runs[(runs[:, 0] >= offset) & (runs[:, 0] < offset + _PART)] - offset
+                if len(inside):
+                    first, last, at, core, whole = _shorter_runs(data, length, *inside.T, most)
+                    yield first + offset, last + offset, at + offset, core, whole
+
+        return runs_of
+
+    found, look = _compare(copies, _rows(texts, _RUN, runs_of), length, "runs")
+    for most in (_SHORT_RUN, 1):
+        mark = F.pmod("key", F.lit(_MARKS)).alias("mark")
+        near = texts.select("*", mark).join(F.broadcast(look.select(mark).distinct()), "mark", "left_semi").select("key", "text")
+        rows = _rows(near.join(look, "key").select("key", "text", "runs"), _RUN, shorter(most))
+        more, look = _compare(copies, rows, length, f"runs-of-{most}", closer=most > 1)
+        found = found.union(more)
+    return found
+
+
+def _compare(copies: WorkingCopies, rows: DataFrame, length: int, name: str, closer: bool = True) -> tuple[DataFrame, DataFrame | None]:
+    """Spans of the runs in ``rows`` that occur twice as a whole, and (key, runs) of those that may share only some windows.
+
+    The latter are left out unless ``closer`` is set.
+    """
+    runs = copies.write(name, rows)
+    wholes = runs.groupBy("core", "whole").agg(F.count(F.lit(1)).alias("n"), F.min("key").alias("owner"))
+    if closer:
+        # a core whose runs aren't all copies of each other needs a closer look
+        wholes = copies.write(f"{name}-counted", wholes)
+        shared = wholes.groupBy("core").agg(F.sum("n").alias("all"), F.min("n").alias("least")).filter("all > 1")
+        shared = wholes.join(shared.select("core", (F.col("least") == 1).alias("mixed")), "core")
+    else:
+        shared = wholes.filter("n > 1").withColumn("mixed", F.lit(False))
+    runs = copies.write(f"{name}-shared", runs.join(shared, ["core", "whole"]).select("key", "first", "last", "at", "n", "owner", "mixed"))
+    copies.delete(name)
+    spans = runs.filter("n > 1").select("key", F.col("first").alias("start"), (F.col("last") + length).alias("end"))
+    if not closer:
+        return spans, None
+    copies.delete(f"{name}-counted")
     # one of each set of copies stands for all
-    look = runs.filter("mixed and (n = 1 or key = owner)")
-    look = look.groupBy("key").agg(F.collect_list("first").alias("firsts"), F.collect_list("last").alias("lasts"))
-    look = stage(look, "runs-to-compare")
-
-    def windows_of(text, firsts, lasts):
-        firsts, lasts = np.sort(np.array(firsts)), np.sort(np.array(lasts))
-        for at, data in _parts(text, length):
-            inside = (firsts >= at) & (firsts < at + _PART)
-            if inside.any():
-                starts = np.concatenate([np.arange(a, b + 1) for a, b in zip(firsts[inside] - at, lasts[inside] - at)])
-                yield starts + at, _Hashes(data).of(starts, starts + length)
-
-    mark = F.pmod("key", F.lit(_MARKS)).alias("mark")
-    near = texts.select("*", mark).join(F.broadcast(look.select(mark).distinct()), "mark", "left_semi").select("key", "text")
-    windows = stage(_rows(near.join(look, "key").select("key", "text", "firsts", "lasts"), "key bigint, at bigint, window bigint", windows_of), "windows")
-    twice = windows.groupBy("window").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("window")
-    found = windows.join(twice, "window", "left_semi").select("key", F.col("at").alias("start"), (F.col("at") + length).alias("end"))
-    return certain.union(found)
+    look = runs.filter("mixed and (n = 1 or key = owner)").groupBy("key").agg(F.flatten(F.collect_list(F.array("first", "last", "at"))).alias("runs"))
+    return spans, copies.write(f"{name}-to-compare", look)
 
 
 def remove_repeated_passages(documents: DataFrame, length: int = LENGTH, drop: list[str] | None = None) -> DataFrame:
