@@ -23,6 +23,8 @@ STATES = 8
 # Words with a symbol of their own, at most, and classes of rarer words.
 FREQUENT, CLASSES = 60_000, 4096
 _SPACE = r"[\x20\x09-\x0D]+"
+# Training tokens that make a task of their own worthwhile: each task of a step sends a table as large as the model.
+_TASK_TOKENS = 10_000_000
 # Texts that advance together, and symbols of theirs that are held at a time.
 _TEXTS, _SYMBOLS = 512, 1 << 18
 
@@ -67,7 +69,7 @@ class HiddenMarkov:
                 out[group[:live]] += np.bincount(text, np.log(totals), minlength=live)
                 t0 += steps
             if counts is not None:
-                ahead = np.empty((0, len(self.start)))
+                ahead = np.empty((0, len(self.start)), self.start.dtype)
                 while starts:
                     t0, steps, state = starts.pop()
                     passed = passed or self._advance([x[t0 : t0 + steps] for x in texts[: len(state)]], state)
@@ -88,7 +90,7 @@ class HiddenMarkov:
         there = block.T >= 0
         widths, used, text = there.sum(axis=1).tolist(), block.T[there], np.nonzero(there)[1]
         emitted = self.emission[used]
-        alphas, totals, ones, at = np.empty_like(emitted), np.empty(len(used)), np.ones(len(self.start)), 0
+        alphas, totals, ones, at = np.empty_like(emitted), np.empty(len(used), emitted.dtype), np.ones_like(self.start), 0
         for n in widths:
             joint = state[:n] * emitted[at : at + n]
             total = np.matmul(joint, ones, out=totals[at : at + n])
@@ -106,7 +108,7 @@ class HiddenMarkov:
         k, end = len(self.start), len(used)
         trans, emit = counts[k : k + k * k].reshape(k, k), counts[k + k * k :].reshape(-1, k)
         ratios, betas, back = emitted / totals[:, None], np.ones_like(alphas), np.ascontiguousarray(self.transition.T)
-        moves = np.zeros((k, k))
+        moves = np.zeros((k, k), alphas.dtype)
         for n in reversed(widths):
             at, on = end - n, len(ahead)  # the other texts end here
             np.matmul(ahead, back, out=betas[at : at + on])
@@ -127,24 +129,31 @@ def _initial(symbol_counts: np.ndarray, states: int) -> HiddenMarkov:
     return HiddenMarkov(np.full(states, 1 / states), transition, emission / emission.sum(axis=0))
 
 
-def _improve(model: HiddenMarkov, rows: DataFrame, prior: np.ndarray) -> HiddenMarkov:
-    """One Baum-Welch step: expected counts of all ``rows``, summed over partitions, become the new model."""
+def _improve(model: HiddenMarkov, rows: DataFrame, prior: np.ndarray) -> tuple[HiddenMarkov, float]:
+    """One Baum-Welch step: expected counts of all ``rows``, summed over partitions, become the new model.
+
+    Also returns the log-likelihood of ``rows`` under the old one. Single precision is enough
+    for expected counts; it changes the likelihood by about a billionth.
+    """
     k, size = len(model.start), model.emission.size
-    shared = rows.sparkSession.sparkContext.broadcast(model)
+    single = HiddenMarkov(*(x.astype(np.float32) for x in (model.start, model.transition, model.emission)))
+    shared = rows.sparkSession.sparkContext.broadcast(single)
 
     def accumulate(batches, total):
         for batch in batches:
-            shared.value.forward([np.frombuffer(x, np.int32) for x in batch.column(0).to_pylist()], total)
+            total[-1] += shared.value.forward([np.frombuffer(x, np.int32) for x in batch.column(0).to_pylist()], total[:-1]).sum()
 
-    total = sum_over_tasks(rows.select("symbols"), k + k * k + size, accumulate)
+    *total, likelihood = np.split(sum_over_tasks(rows.select("symbols"), k + k * k + size + 1, accumulate), [k, k + k * k, k + k * k + size])
+    shared.unpersist()
     # rare symbols lean on their frequency in the whole corpus
-    emission = total[k + k * k :].reshape(-1, k) + prior[:, None] * 0.02 * len(prior)
-    transition = total[k : k + k * k].reshape(k, k) + 0.1
-    start = total[:k] + 0.1
-    return HiddenMarkov(start / start.sum(), transition / transition.sum(axis=1, keepdims=True), emission / emission.sum(axis=0))
+    emission = total[2].reshape(-1, k) + prior[:, None] * 0.02 * len(prior)
+    transition = total[1].reshape(k, k) + 0.1
+    start = total[0] + 0.1
+    improved = HiddenMarkov(start / start.sum(), transition / transition.sum(axis=1, keepdims=True), emission / emission.sum(axis=0))
+    return improved, float(likelihood[0])
 
 
-def score_texts(documents: DataFrame, train: Column, states: int = STATES, warm_up: int = 10) -> DataFrame:
+def score_texts(documents: DataFrame, train: Column, states: int = STATES, most_steps: int = 11, least_gain: float = 0.001) -> DataFrame:
     """The log10 probability of every whole ``text`` under a model of the rows where ``train`` holds.
 
     Returns all other columns with ``n_tokens`` (words and one end), ``n_known`` (those that
@@ -153,8 +162,9 @@ def score_texts(documents: DataFrame, train: Column, states: int = STATES, warm_
     like an empty one: only its end is scored. Repeated rows are scored one by one;
     columns named like the results are replaced.
 
-    Word counts cover all training texts. Baum-Welch takes ``warm_up`` steps and a last one,
-    each with the expected counts of all training texts. Frequent words, at most ``FREQUENT``, are broadcast;
+    Word counts cover all training texts. Every Baum-Welch step takes the expected counts
+    of all training texts. Training ends once a step raised their log-likelihood by less than the share
+    ``least_gain`` of it, or after ``most_steps``. Frequent words, at most ``FREQUENT``, are broadcast;
     all others meet their counts in a join.
     """
     spark = documents.sparkSession
@@ -212,10 +222,14 @@ def score_texts(documents: DataFrame, train: Column, states: int = STATES, warm_
     class_logs[1 : CLASSES + 1] = np.log10(totals_by_class[1:] + 1)  # one more for a word never seen
 
     model = _initial(symbol_counts, states)
-    training = encoded.filter("_train")
-    if ends:
-        for _ in range(warm_up + 1):
-            model = _improve(model, training, prior)
+    tasks = max(spark.sparkContext.defaultParallelism, n // _TASK_TOKENS)
+    training = encoded.filter("_train").coalesce(tasks)
+    before = -np.inf
+    for _ in range(most_steps if ends else 0):
+        model, likelihood = _improve(model, training, prior)
+        if likelihood - before < least_gain * abs(likelihood):
+            break
+        before = likelihood
     shared = spark.sparkContext.broadcast((model, class_logs))
 
     def start_scoring():

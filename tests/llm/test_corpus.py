@@ -225,7 +225,7 @@ def test_expected_counts_of_long_texts(monkeypatch, held):
 
 
 def test_text_likelihoods(docs, empty):
-    scored = hidden_markov.score_texts(docs, F.col("doc_id") % 5 != 0, warm_up=3).toPandas()
+    scored = hidden_markov.score_texts(docs, F.col("doc_id") % 5 != 0, most_steps=4).toPandas()
     assert len(scored) == docs.count() and (scored.score < 0).all() and (scored.base_score < 0).all()
     assert scored[scored.doc_id.isin([102, 103])].n_tokens.tolist() == [1, 1]
     assert hidden_markov.score_texts(empty, F.lit(True)).isEmpty()
@@ -235,7 +235,7 @@ def test_every_training_step_reads_all_texts(spark, monkeypatch):
     read, improve = [], hidden_markov._improve
     monkeypatch.setattr(hidden_markov, "_improve", lambda model, rows, prior: read.append(rows.count()) or improve(model, rows, prior))
     texts = spark.range(6000).select("id", F.concat_ws(" ", F.lit("word"), F.col("id") % 7).alias("text"))
-    hidden_markov.score_texts(texts, F.col("id") % 6 != 0, warm_up=2)
+    hidden_markov.score_texts(texts, F.col("id") % 6 != 0, most_steps=3, least_gain=0.0)
     assert read == [5000] * 3
 
 
