@@ -38,10 +38,10 @@ def ingest_listing_messages(spark: SparkSession, base: str) -> DataFrame:
 
 def run_price_events(spark: SparkSession, base: str, run_dir: str, max_files: int | None = None) -> str:
     """Drain the price feed of ``base`` into ``run_dir`` and write the updated listings table."""
-    feed = ST.parquet_feed(spark, base, f"{S.PRICE_EVENTS}.parquet", max_files)
+    feed = ST.table_feed(spark, base, S.PRICE_EVENTS, max_files)
     out = f"{run_dir}/out"
     ST.apply_price_events(feed, out, f"{run_dir}/checkpoint").awaitTermination()
-    rejects_feed = ST.parquet_feed(spark, base, f"{S.PRICE_EVENTS}.parquet", max_files)
+    rejects_feed = ST.table_feed(spark, base, S.PRICE_EVENTS, max_files)
     ST.price_event_rejects_stream(rejects_feed, out, f"{run_dir}/checkpoint-rejects").awaitTermination()
     applied = ST.applied_prices(spark, out)
     publish_tables({S.LISTINGS: ST.with_applied_prices(listings(spark, base), applied)}, out)

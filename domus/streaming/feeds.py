@@ -28,7 +28,7 @@ from domus.operators import clean as C
 from domus.operators import messages as MS
 from domus.operators.joins import join_small
 from domus.operators.keys import assign_ids
-from domus.sources.tables import path_exists
+from domus.sources.tables import path_exists, table_path
 from domus.streaming import offsets as O
 
 MESSAGE_SCHEMA = T.StructType(
@@ -53,6 +53,13 @@ def parquet_feed(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
     return reader.parquet(folder)
 
 
+def table_feed(spark: SparkSession, base: str, name: str, max_files: int | None = None) -> DataFrame:
+    """A message feed from table ``name`` of ``base``, stored as one Parquet file or as a folder of them."""
+    path = table_path(base, name)
+    # Spark streams a single file only through a pattern, which finds a folder's files as well
+    return parquet_feed(spark, f"{path[:-1]}[{path[-1]}]", max_files=max_files, file_glob="*")
+
+
 def kafka_feed(spark: SparkSession, servers: str, topic: str, **options: str) -> DataFrame:
     """A message feed from a Kafka topic, in the same layout as :func:`parquet_feed`.
 
