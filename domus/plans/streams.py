@@ -20,7 +20,7 @@ from domus.streaming import feeds as ST
 
 def run_listing_ingest(spark: SparkSession, base: str, run_dir: str, max_files: int | None = None) -> str:
     """Drain the listing feed of ``base`` into ``run_dir``; returns the output root."""
-    feed = ST.parquet_feed(spark, base, f"{S.LISTING_MESSAGES}.parquet", max_files)
+    feed = ST.table_feed(spark, base, S.LISTING_MESSAGES, max_files)
     out = f"{run_dir}/out"
     query = ST.ingest_listing_messages(
         feed, out, f"{run_dir}/checkpoint", start_id=next_id(listings(spark, base), "id_vivienda")

@@ -40,7 +40,7 @@ def test_matches_sql(spark, query, sql, folder):
     assert_same_rows(query(spark, _base(folder)), sql, _base(folder))
 
 
-@pytest.mark.parametrize("query", [streams.apply_price_events], ids=lambda q: q.__name__)
+@pytest.mark.parametrize("query", [streams.apply_price_events, streams.ingest_listing_messages], ids=lambda q: q.__name__)
 def test_feed_tables_may_be_folders_of_files(spark, sf_dir, tmp_path, query):
     for name in (S.PRICE_EVENTS, S.LISTING_MESSAGES, S.LISTINGS):
         spark.read.parquet(f"{sf_dir}/{name}.parquet").repartition(3).write.parquet(f"{tmp_path}/{name}.parquet")
