@@ -188,13 +188,14 @@ def updates_of(pairs: DataFrame) -> DataFrame:
 def apply_updates(listings: DataFrame, updates: DataFrame, now: str | Column) -> DataFrame:
     """Set price, unit price and modification time of the updated listings; keep the rest.
 
-    A left join on the id; the update set is broadcast when its counted size is
+    ``now`` may be a column of ``updates``. A left join on the id; the update set is broadcast when its counted size is
     small, so the listings table is rewritten without a shuffle.
     """
     upd = updates.select(
         "id_vivienda",
         F.col("precio_pounds").alias("_new_price"),
         F.col("precio_metro_cuadrado").alias("_new_unit"),
+        _ts(now).alias("_now"),
         F.lit(True).alias("_upd"),
     )
     hit = F.col("_upd").isNotNull()
@@ -205,7 +206,7 @@ def apply_updates(listings: DataFrame, updates: DataFrame, now: str | Column) ->
             if c == "precio_pounds"
             else F.when(hit, F.col("_new_unit")).otherwise(F.col(c)).alias(c)
             if c == "precio_metro_cuadrado"
-            else F.when(hit, _ts(now)).otherwise(F.col(c)).alias(c)
+            else F.when(hit, F.col("_now")).otherwise(F.col(c)).alias(c)
             if c == "fecha_modificacion"
             else F.col(c)
             for c in S.LISTING_COLUMNS

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from domus import schemas as S
 from domus.operators import merge as M
 from domus.operators import replay as R
+from domus.operators.keys import stage
 from domus.plans import feeds, landing, merging, streams
 from domus.plans.common import history, landed_batch, listings
 from domus.session import new_run_dir
@@ -144,6 +145,22 @@ def test_daily_replay_matches_one_pass_and_resumes(spark):
     assert rows_of(R.replay_outcome(lst, resumed, hist, batch).toPandas()) == rows_of(got.toPandas())
 
 
+def test_replay_equals_a_merge_for_each_date(spark):
+    base = _base("odd")
+    lst, hist, batch = listings(spark, base), history(spark, base), stage(landed_batch(spark, base))
+    run = new_run_dir(spark, "test-replay-dates")
+    days = sorted(r[0] for r in batch.select("load_date").distinct().collect())[:5]
+    few = batch.filter(F.col("load_date").isin(days))
+    done = R.replay_daily_batches(spark, lst, hist, few, run, dates_together=3)
+    assert done.dates == days and len(days) > 3
+    for day in days:
+        merged = M.merge_listings(lst if day == days[0] else left, hist, few.filter(F.col("load_date") == day), f"{day} 00:00:00")
+        left, hist = stage(merged.listings), stage(merged.history)
+        assert rows_of(R.listings_after(spark, lst, run, day).toPandas()) == rows_of(left.toPandas())
+    assert rows_of(done.listings.select(*left.columns).toPandas()) == rows_of(left.toPandas())
+    assert rows_of(done.history.toPandas()) == rows_of(hist.toPandas())
+
+
 def test_published_messages_round_trip(spark):
     base = _base("odd")
     clean = landed_batch(spark, base).select("file_name", "line_no", *S.CLEAN_COLUMNS)
