@@ -254,11 +254,15 @@ def with_applied_prices(listings: DataFrame, applied: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------- landing files
 
 
-def landing_file_stream(spark: SparkSession, landing_root: str, max_files: int | None = None) -> DataFrame:
+def landing_file_stream(
+    spark: SparkSession, landing_root: str, max_files: int | None = None, max_bytes: int | None = None
+) -> DataFrame:
     """Landed files as a stream of text rows with lineage.
 
     The landing folder holds Parquet files of landed lines (the raw listing
     columns with ``file_name`` and ``line_no``), under ``load_date=`` folders.
+    A micro-batch takes up to ``max_files`` files, or up to ``max_bytes`` of them,
+    which suits many small files better.
     """
     schema = T.StructType(
         [T.StructField(c, T.StringType()) for c in S.RAW_FILE_COLUMNS]
@@ -268,6 +272,8 @@ def landing_file_stream(spark: SparkSession, landing_root: str, max_files: int |
     reader = spark.readStream.schema(schema).option("basePath", landing_root)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
+    if max_bytes:
+        reader = reader.option("maxBytesPerTrigger", max_bytes)
     return reader.parquet(landing_root)
 
 
