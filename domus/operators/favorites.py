@@ -21,6 +21,8 @@ from domus.operators import api as A
 from domus.operators.keys import assign_ids, next_id
 
 PAIR = ["id_usuario", "id_vivienda"]
+# Calls or favourites of one user that are joined together.
+PART_ROWS = 1000
 
 
 @dataclass
@@ -43,15 +45,40 @@ def visible_favorites(favorites: DataFrame, listings: DataFrame) -> DataFrame:
 
 
 def favorites_for_calls(favorites: DataFrame, listings: DataFrame, calls: DataFrame) -> DataFrame:
-    """Each list-favourites call with its user's visible favourites."""
+    """Each list-favourites call with its user's visible favourites.
+
+    A user with many calls and favourites has as many answers as their product. Both are
+    dealt into parts, and each pair of parts meets on its own, so the answers spread over the tasks.
+    """
     asked = A.with_ids(calls, "user_id").select("call_id", F.col("user_id_n").alias("id_usuario")).filter(
         F.col("id_usuario").isNotNull()
     )
-    return asked.join(visible_favorites(favorites, listings), "id_usuario").select(
+    call_parts = _parts(asked, "_call_parts")
+    liked_parts = _parts(favorites.filter(active()), "_liked_parts")
+
+    def dealt(rows: DataFrame, key: str, own: str, other: str) -> DataFrame:
+        rows = rows.join(F.broadcast(call_parts), "id_usuario", "left").join(F.broadcast(liked_parts), "id_usuario", "left")
+        part = F.pmod(F.xxhash64(key), F.coalesce(own, F.lit(1)))
+        rows = rows.withColumn(f"{own}_at", part)
+        rows = rows.withColumn(f"{other}_at", F.explode(F.sequence(F.lit(0).cast("bigint"), F.coalesce(other, F.lit(1)) - 1)))
+        return rows.drop(own, other)
+
+    calls_dealt = dealt(asked, "call_id", "_call_parts", "_liked_parts")
+    liked_dealt = dealt(visible_favorites(favorites, listings), "id_favorita", "_liked_parts", "_call_parts")
+    keys = ["id_usuario", "_call_parts_at", "_liked_parts_at"]
+    # a fixed number of tasks: the rows are few, but not their answers
+    tasks = int(favorites.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return calls_dealt.join(liked_dealt.repartition(tasks, *keys), keys).select(
         "call_id", "id_favorita", "id_vivienda", "direccion", "precio_pounds"
     )
 
 
+def _parts(rows: DataFrame, name: str) -> DataFrame:
+    """Into how many parts the rows of a user are dealt, for users with more than ``PART_ROWS``: few, whatever the table's size."""
+    counts = rows.groupBy("id_usuario").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > PART_ROWS)
+    return counts.select("id_usuario", F.ceil(F.col("_n") / PART_ROWS).alias(name))
+
+
 def apply_favorite_calls(
     favorites: DataFrame, users: DataFrame, listings: DataFrame, api: DataFrame
 ) -> FavoriteChanges:

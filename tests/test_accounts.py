@@ -8,7 +8,9 @@ import os
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from domus.operators import favorites as FV
 from domus.plans import accounts
 from tests.conftest import assert_same_rows, duck, rows_of
 
@@ -225,3 +227,18 @@ def test_price_cuts_split_a_popular_listing(spark):
     plan = found._jdf.queryExecution().executedPlan().toString()
     windows = [line for line in plan.splitlines() if "Window [" in line and "_fan" in line]
     assert windows and all("[id_vivienda#" in w and "_hour#" in w for w in windows)
+
+
+def test_answers_for_a_busy_user_spread_over_the_tasks(spark, monkeypatch):
+    # invented rows: user 1 has 40 calls and 60 favourites, user 2 has one of each
+    monkeypatch.setattr(FV, "PART_ROWS", 10)
+    at = F.lit("2024-01-01 00:00:00").cast("timestamp_ntz")
+    none = F.lit(None).cast("timestamp_ntz").alias("fecha_baja")
+    user = F.when(F.col("id") == 0, 2).otherwise(1)
+    liked = spark.range(61).select(F.col("id").alias("id_favorita"), user.cast("bigint").alias("id_usuario"), (F.col("id") % 7).alias("id_vivienda"), at.alias("fecha_creacion"), none)
+    homes = spark.range(7).select(F.col("id").alias("id_vivienda"), F.lit("a street").alias("direccion"), F.lit(1.0).alias("precio_pounds"), none)
+    calls = spark.range(41).select(F.col("id").alias("call_id"), user.cast("string").alias("user_id"))
+    found = FV.favorites_for_calls(liked, homes, calls)
+    assert found.count() == found.select("call_id", "id_favorita").distinct().count() == 40 * 60 + 1
+    parts = FV._parts(liked, "parts").collect()
+    assert [tuple(r) for r in parts] == [(1, 6)]
