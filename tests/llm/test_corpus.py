@@ -92,6 +92,27 @@ def test_packing_is_gapless_and_as_tight_as_its_bound(docs, empty):
     assert packing.pack(packing.cut_into_pieces(empty, TOKENIZER)).isEmpty()
 
 
+def test_large_buckets_lose_no_link_between_classes(spark, monkeypatch):
+    # made-up texts: chains in which each text changes a few words of the one before
+    monkeypatch.setattr(near_duplicates, "_SMALL_BUCKET", 2)
+    rng, texts = random.Random(7), []
+    for _ in range(4):
+        chain = words(rng, 120).split()
+        for _ in range(12):
+            texts.append(" ".join(chain))
+            chain[rng.randrange(120)] = words(rng, 1)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    rarity = near_duplicates.word_rarity(docs)
+    weighted = [near_duplicates.weighted_shingles(near_duplicates.lower_words(t), rarity) for t in texts]
+    want = list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a):
+            if near_duplicates.weighted_jaccard(weighted[a], weighted[b]) >= 0.8:
+                want = [min(want[a], want[b]) if c in (want[a], want[b]) else c for c in want]
+    found = near_duplicates.near_duplicate_classes(docs, rounds=1).collect()
+    assert {r["doc_id"]: r["class_id"] for r in found} == dict(enumerate(want))
+
+
 def test_near_duplicates(docs, empty):
     found = near_duplicates.near_duplicate_classes(docs)
     classes = {r.doc_id: r.class_id for r in found.collect()}
