@@ -113,6 +113,52 @@ def test_large_buckets_lose_no_link_between_classes(spark, monkeypatch):
     assert {r["doc_id"]: r["class_id"] for r in found} == dict(enumerate(want))
 
 
+def test_a_crowd_of_similar_texts_is_not_expanded_into_pairs(spark, monkeypatch):
+    # made-up texts: each changes three words of the same one, so most are just too different to be linked
+    rng, texts = random.Random(5), []
+    common = words(rng, 120).split()
+    for _ in range(80):
+        text = list(common)
+        for at in rng.sample(range(120), 3):
+            text[at] = words(rng, 1)
+        texts.append(" ".join(text))
+    rows, write = [], near_duplicates.stage
+
+    def counted(df, job="staged"):
+        rows.append(write(df, job).count())
+        return write(df, job)
+
+    monkeypatch.setattr(near_duplicates, "stage", counted)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = near_duplicates.near_duplicate_classes(docs)
+    assert found.count() == 80 and max(rows) <= 80 * near_duplicates.BANDS
+
+
+@pytest.mark.parametrize("chars", [4_000_000, 20_000])
+def test_blocks_of_a_large_bucket_all_meet(spark, monkeypatch, chars):
+    # made-up texts: sixteen chains of one origin, in which each text changes a word of the one before
+    monkeypatch.setattr(near_duplicates, "_BLOCK_CHARS", chars)
+    rng, texts = random.Random(3), []
+    common = words(rng, 100).split()
+    for _ in range(16):
+        chain = list(common)
+        for at in rng.sample(range(100), 4):
+            chain[at] = words(rng, 1)
+        for _ in range(3):
+            texts.append(" ".join(chain))
+            chain[rng.randrange(100)] = words(rng, 1)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    rarity = near_duplicates.word_rarity(docs)
+    weighted = [near_duplicates.weighted_shingles(near_duplicates.lower_words(t), rarity) for t in texts]
+    want = list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a):
+            if near_duplicates.weighted_jaccard(weighted[a], weighted[b]) >= 0.8:
+                want = [min(want[a], want[b]) if c in (want[a], want[b]) else c for c in want]
+    found = near_duplicates.near_duplicate_classes(docs, rounds=1).collect()
+    assert {r["doc_id"]: r["class_id"] for r in found} == dict(enumerate(want))
+
+
 def test_near_duplicates(docs, empty):
     found = near_duplicates.near_duplicate_classes(docs)
     classes = {r.doc_id: r.class_id for r in found.collect()}
