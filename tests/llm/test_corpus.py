@@ -78,6 +78,15 @@ def test_tokens_equal_the_tokenizer():
         assert np.frombuffer(ids, np.uint32).tolist() == plain.encode(text, add_special_tokens=False).ids
 
 
+def test_new_words_are_encoded_together(monkeypatch):
+    cached, sent = TextTokenizer(open(TOKENIZER, encoding="utf-8").read()), []
+    monkeypatch.setattr(cached, "_encode", lambda texts, encode=cached._encode: sent.extend(texts) or encode(texts))
+    text = "first " + " ".join(f"w{i}," for i in range(1000)) + " tab\t <|endoftext|> last"
+    ids = Tokenizer.from_file(TOKENIZER).encode(text, add_special_tokens=False).ids
+    assert np.frombuffer(cached.ids([text])[0], np.uint32).tolist() == ids
+    assert len(sent) < 100
+
+
 def test_packing_is_gapless_and_as_tight_as_its_bound(docs, empty):
     packed = packing.pack(packing.cut_into_pieces(docs, TOKENIZER), partition_rows=20).toPandas()
     assert len(packed[packed.piece == 0]) == docs.count() and packed.length.max() <= 2048
