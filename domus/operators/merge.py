@@ -123,14 +123,22 @@ def batch_winners(batch: DataFrame) -> DataFrame:
     )
 
 
+def winning_lines(batch: DataFrame) -> DataFrame:
+    """The winning line of each non-null code with all its columns, shuffled once."""
+    line = F.struct(*BATCH_ORDER, *[c for c in batch.columns if c not in BATCH_ORDER])
+    by_code = batch.filter(F.col(CODE).isNotNull()).groupBy(F.col(CODE).alias("_code"))
+    return by_code.agg(F.max(line).alias("_line")).select("_line.*")
+
+
 def classify(batch: DataFrame, listings: DataFrame, active_only: bool = True) -> Classified:
-    """Classify a cleaned batch (see :func:`domus.operators.clean.clean_batch`).
+    """Classify cleaned lines (see :func:`domus.operators.clean.clean_listings`), each with its load date.
 
+    Copies of a line count once. Only the pairs carry whole lines, through one aggregate by
+    code; the report needs a few of their columns.
     Codes are matched against active listings; with ``active_only=False`` retired
     listings are matched (and updated) too.
     """
-    lines = batch.join(batch_winners(batch), LINE_KEY, "left")
-    winners = lines.filter(F.col("_winner").isNotNull()).drop("_winner")
+    lines = batch.select(*LINE_KEY, CODE).dropDuplicates(LINE_KEY).join(batch_winners(batch), LINE_KEY, "left")
     losers = lines.filter(F.col("_winner").isNull()).select(
         *LINE_KEY,
         CODE,
@@ -145,13 +153,16 @@ def classify(batch: DataFrame, listings: DataFrame, active_only: bool = True) ->
         F.col("precio_metro_cuadrado").alias("old_precio_metro_cuadrado"),
         F.col("tamano").alias("stored_tamano"),
     )
-    pairs = winners.join(stored, CODE, "left").withColumn(
-        "_changed",
-        F.col("id_vivienda").isNotNull()
-        & ~same_value("old_precio_metro_cuadrado", "precio_metro_cuadrado"),
-    )
+
+    def matched(lines: DataFrame) -> DataFrame:
+        return winning_lines(lines).join(stored, CODE, "left").withColumn(
+            "_changed",
+            F.col("id_vivienda").isNotNull()
+            & ~same_value("old_precio_metro_cuadrado", "precio_metro_cuadrado"),
+        )
+
     # The join leaves pairs partitioned by code, so this aggregate adds no shuffle.
-    status = pairs.groupBy(CODE).agg(
+    status = matched(batch.select(*BATCH_ORDER, CODE, "precio_metro_cuadrado")).groupBy(CODE).agg(
         F.first("file_name").alias("file_name"),
         F.first("line_no").alias("line_no"),
         F.count("id_vivienda").alias("_matches"),
@@ -166,7 +177,7 @@ def classify(batch: DataFrame, listings: DataFrame, active_only: bool = True) ->
         .alias("action"),
         F.lit(None).cast("string").alias("reason"),
     )
-    return Classified(lines=won.unionByName(losers), pairs=pairs)
+    return Classified(lines=won.unionByName(losers), pairs=matched(batch))
 
 
 def inserts_of(pairs: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from domus.operators import favorites as FV
 from domus.operators import merge as M
 from domus.operators import users as U
 from domus.operators.changes import change_counts
-from domus.operators.clean import clean_batch
+from domus.operators.clean import BATCH_ORDER, clean_listings
 from domus.plans.accounts import retire_listings
 from domus.plans.common import api_calls, raw_listings
 from domus.session import new_run_dir
@@ -45,7 +45,7 @@ def nightly_job(job: Update, calls: DataFrame, landed: DataFrame, name: str, now
     deletes = A.calls(calls, "DELETE", "/property")
     stored = job.table(S.LISTINGS)
     kept, _retired = retire_listings(stored, deletes)
-    merged = M.merge_listings(kept, job.table(S.HISTORY), clean_batch(landed), now)
+    merged = M.merge_listings(kept, job.table(S.HISTORY), clean_listings(landed, lineage=BATCH_ORDER), now)
     # rejects first: afterwards the listings table is the merged one
     job.write("update_rejects", _rejects(called.rejects, liked.rejects, _unknown_listings(deletes, stored), merged.rejects))
     listings, new_history = merged.listings, merged.new_history
