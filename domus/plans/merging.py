@@ -281,4 +281,5 @@ def merge_daily_batches(spark: SparkSession, base: str) -> DataFrame:
 
     lst, hist, batch = listings(spark, base), history(spark, base), landed_batch(spark, base)
     result = replay_daily_batches(spark, lst, hist, batch, new_run_dir(spark, "daily-merge"))
-    return replay_outcome(lst, result, hist, batch)
+    # nothing was merged in this folder before, so the winners have every code of the batch
+    return replay_outcome(lst, result, hist, result.winners)

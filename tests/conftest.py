@@ -10,6 +10,11 @@ import duckdb
 import pandas as pd
 import pytest
 
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from domus import schemas as S
+from domus.operators.clean import BATCH_ORDER
 from domus.session import build_session
 
 TABLES = [
@@ -97,3 +102,11 @@ def assert_same_rows(spark_df, sql: str, base: str, check_names: bool = True) ->
                 assert math.isclose(u, v, rel_tol=1e-9, abs_tol=1e-6), (x, y)
             else:
                 assert u == v, (x, y)
+
+
+def cleaned_lines(spark: SparkSession, rows: list[tuple], given: str = "code_vivienda string, precio_metro_cuadrado double") -> DataFrame:
+    """Cleaned landed lines of (load_date, file_name, line_no) and the ``given`` columns; the others are null."""
+    lines = spark.createDataFrame(rows, f"load_date string, file_name string, line_no long, {given}")
+    types = {f.name: f.dataType for f in S.LISTINGS_SCHEMA.fields}
+    others = [F.lit(None).cast(types[c]).alias(c) for c in S.CLEAN_COLUMNS if c not in lines.columns]
+    return lines.select("*", *others).select(*BATCH_ORDER, *S.CLEAN_COLUMNS)
