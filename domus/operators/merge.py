reprice_listings: carry only codes and prices, and find the updates once

Symptom: Cost grew faster than the landed lines. Every line was sorted and shuffled with all its columns, and twice: for the size check of the update set and again for the result.
Evidence: From the smaller to the ten times larger tables, CPU seconds a GB rose from 734 to 1251. The larger ones took 1113 MB of shuffle, 0.56 GB of disk and 3,375,954 rows read; removing copies and picking each code's last line were the slowest stages, and both ran twice.
Fix: The update-only merge takes just codes and prices from the landed lines and writes the found updates, a small table, for both uses.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 895 -> 296 s, shuffle 11.43 -> 2.64 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 0.44 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 671 -> 537 MB; at 6 GB of input CPU 4613 -> 1100 s, shuffle 68.85 -> 16.11 GB, spill 22.68 -> 0.00 GB, read 6.51 -> 2.66 GB, longest task 28 -> 8 s, peak JVM execution memory of a task 1141 -> 537 MB; with hot keys, at 1 GB of input CPU 1004 -> 304 s, shuffle 11.38 -> 2.64 GB, spill 0.00 -> 0.00 GB, read 1.07 -> 0.45 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 671 -> 537 MB.

@@ -273,9 +273,11 @@ def reprice_listings(
 
     Codes that match no listing are ignored. By default only active listings are
     matched and retired ones are left alone; ``active_only=False`` reprices them too.
+    Of the batch only codes and prices are read. The updates are written once, for both results.
     """
-    c = classify(batch, listings, active_only)
-    return apply_updates(listings, c.updates, now), c.updates
+    prices = batch.select(*BATCH_ORDER, CODE, "precio_pounds", "precio_metro_cuadrado")
+    updates = stage(classify(prices, listings, active_only).updates, "price-updates")
+    return apply_updates(listings, updates, now), updates
 
 
 def unit_price_history(updates: DataFrame, now: str | Column = S.DEFAULT_NOW) -> DataFrame:
