@@ -44,6 +44,7 @@ def _ts(now: str | Column) -> Column:
 class Classified:
     """One classification of a batch against the listings."""
 
+    batch: DataFrame  # the cleaned lines
     lines: DataFrame  # every distinct batch line: lineage, code, action, reason
     pairs: DataFrame  # each winning line with each active listing of its code (or none)
 
@@ -76,7 +77,8 @@ class MergeResult:
 
     @property
     def rejects(self) -> DataFrame:
-        return self.report.filter(F.col("action") == "rejected")
+        """The report's rejected lines. The winners are those of the written pairs, not searched for again."""
+        return losing_lines(self.classified.batch, self._pairs)
 
     @cached_property
     def _pairs(self) -> DataFrame:
@@ -118,7 +120,6 @@ def batch_winners(batch: DataFrame) -> DataFrame:
         .select(
             F.col("_w.file_name").alias("file_name"),
             F.col("_w.line_no").alias("line_no"),
-            F.lit(True).alias("_winner"),
         )
     )
 
@@ -130,6 +131,17 @@ def winning_lines(batch: DataFrame) -> DataFrame:
     return by_code.agg(F.max(line).alias("_line")).select("_line.*")
 
 
+def losing_lines(batch: DataFrame, winners: DataFrame) -> DataFrame:
+    """Each line of the batch that is none of the ``winners``, once, with the reason."""
+    lines = batch.select(*LINE_KEY, CODE).dropDuplicates(LINE_KEY).join(winners.select(*LINE_KEY), LINE_KEY, "left_anti")
+    return lines.select(
+        *LINE_KEY,
+        CODE,
+        F.lit("rejected").alias("action"),
+        F.when(F.col(CODE).isNull(), F.lit("null_code")).otherwise(F.lit("superseded")).alias("reason"),
+    )
+
+
 def classify(batch: DataFrame, listings: DataFrame, active_only: bool = True) -> Classified:
     """Classify cleaned lines (see :func:`domus.operators.clean.clean_listings`), each with its load date.
 
@@ -138,13 +150,6 @@ def classify(batch: DataFrame, listings: DataFrame, active_only: bool = True) ->
     Codes are matched against active listings; with ``active_only=False`` retired
     listings are matched (and updated) too.
     """
-    lines = batch.select(*LINE_KEY, CODE).dropDuplicates(LINE_KEY).join(batch_winners(batch), LINE_KEY, "left")
-    losers = lines.filter(F.col("_winner").isNull()).select(
-        *LINE_KEY,
-        CODE,
-        F.lit("rejected").alias("action"),
-        F.when(F.col(CODE).isNull(), F.lit("null_code")).otherwise(F.lit("superseded")).alias("reason"),
-    )
     candidates = listings.filter(active()) if active_only else listings
     stored = candidates.filter(F.col(CODE).isNotNull()).select(
         F.col("id_vivienda"),
@@ -177,7 +182,7 @@ def classify(batch: DataFrame, listings: DataFrame, active_only: bool = True) ->
         .alias("action"),
         F.lit(None).cast("string").alias("reason"),
     )
-    return Classified(lines=won.unionByName(losers), pairs=matched(batch))
+    return Classified(batch=batch, lines=won.unionByName(losing_lines(batch, batch_winners(batch))), pairs=matched(batch))
 
 
 def inserts_of(pairs: DataFrame) -> DataFrame:

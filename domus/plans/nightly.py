@@ -38,6 +38,7 @@ def nightly_job(job: Update, calls: DataFrame, landed: DataFrame, name: str, now
     """
     if job.published(name):
         return False
+    calls = calls_by_kind(calls)
     called = U.apply_user_calls(job.table(S.USERS), calls)
     users = job.write(S.USERS, called.users)
     liked = FV.apply_favorite_calls(job.table(S.FAVORITES), users, job.table(S.LISTINGS), calls)
@@ -55,6 +56,13 @@ def nightly_job(job: Update, calls: DataFrame, landed: DataFrame, name: str, now
     return True
 
 
+def calls_by_kind(calls: DataFrame) -> DataFrame:
+    """The calls, written once with a folder for each method and route: every step reads a few kinds, several times."""
+    folder = new_run_dir(calls.sparkSession, "night-calls")
+    calls.write.partitionBy("http_method", "route").parquet(folder)
+    return calls.sparkSession.read.schema(calls.schema).parquet(folder)
+
+
 def _unknown_listings(deletes: DataFrame, listings: DataFrame) -> DataFrame:
     """Delete-property calls that name no stored listing."""
     asked = A.with_ids(deletes, "property_id").select("call_id", F.col("property_id_n").alias("id_vivienda"))
